@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -26,11 +28,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True for a single-JVM ``local[...]`` session, where the driver's disk is every executor's disk."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, as named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage (global numbering, sharded dictionary scans) write there, so it must be
-    a folder every executor can reach. The setting is read from the session and never invented.
+    Jobs that cut lineage (global numbering, sharded dictionary scans, streaming state) write
+    there, so it must be a folder every executor can reach. The setting is read from the session.
+    Only a ``local[...]`` session with no setting gets a fresh folder of its own; on a cluster a
+    missing setting is an error, because a machine-local folder would lose data with its host.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,11 +47,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not is_local(spark):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="folio-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the shared checkpoint folder, for one job's own files."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
