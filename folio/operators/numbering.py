@@ -37,21 +37,31 @@ def _sorted_and_numbered_locally(df: DataFrame, keys: Sequence[Column | str]) ->
     return ordered.checkpoint(eager=True)
 
 
-def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_no") -> DataFrame:
+def number_rows(
+    df: DataFrame, order_by: Sequence[Column | str], name: str = "row_no", total_name: str | None = None
+) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the total order ``order_by``.
 
     Ties get distinct, arbitrary consecutive numbers; pass a unique ordering for a deterministic
-    result. Nulls sort first, as in ``orderBy``.
+    result. Nulls sort first, as in ``orderBy``. ``total_name`` also adds the row count to every
+    row, taken from the same per-partition counts.
     """
     local = _sorted_and_numbered_locally(df, list(order_by))
     counts = local.groupBy(_PART).agg(F.count(F.lit(1)).alias("_nb_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("_nb_n").over(before), F.lit(0)).alias("_nb_offset"))
+    everything = Window.partitionBy(F.lit(0))
+    # The window runs over one row per partition, so a single task is enough for it.
+    offsets = counts.select(
+        _PART,
+        F.coalesce(F.sum("_nb_n").over(before), F.lit(0)).alias("_nb_offset"),
+        F.sum("_nb_n").over(everything).alias("_nb_total"),
+    )
     # One row per partition: the size bound that makes this broadcast safe.
     numbered = local.join(F.broadcast(offsets), _PART)
-    return numbered.withColumn(name, F.col("_nb_offset") + F.col(_LOCAL) + F.lit(1)).drop(
-        _PART, _LOCAL, "_nb_offset"
-    )
+    numbered = numbered.withColumn(name, F.col("_nb_offset") + F.col(_LOCAL) + F.lit(1))
+    if total_name:
+        numbered = numbered.withColumn(total_name, F.col("_nb_total"))
+    return numbered.drop(_PART, _LOCAL, "_nb_offset", "_nb_total")
 
 
 def number_within_groups(
