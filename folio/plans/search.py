@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.functions.text import normalize_search_text
+from folio.functions.text import normalize_search_text as search_form
 from folio.operators import search as S
 from folio.sources.tables import read_table
 from folio.sources.terms import require_terms, terms_from_lines
@@ -28,17 +28,16 @@ def load_terms(spark: SparkSession, root: str) -> DataFrame:
     return require_terms(terms_from_lines(read_table(spark, root, "search_terms")))
 
 
-def normalize_search_text_table(spark: SparkSession, root: str) -> DataFrame:
+def normalize_search_text(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct page with its lower-cased and digit search forms."""
     pages = load_pages(spark, root)
     return (
-        pages.groupBy("path", "page_no")
-        .agg(F.first("text").alias("text"))
+        pages.dropDuplicates(["path", "page_no"])
         .select(
             "path",
             "page_no",
-            normalize_search_text("text", "lower").alias("text_lower"),
-            normalize_search_text("text", "digits").alias("text_digits"),
+            search_form("text", "lower").alias("text_lower"),
+            search_form("text", "digits").alias("text_digits"),
         )
     )
 
