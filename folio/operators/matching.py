@@ -133,11 +133,23 @@ def needle_hits(
         return _join_hits(spages, needles)
     if method != "automaton":
         raise ValueError(f"unknown matching method {method!r}")
-    spages = spread(spages)
+    streaming = spages.isStreaming
+    if not streaming:
+        spages = spread(spages)
     shards = max(1, math.ceil(n_bytes / max_dictionary_bytes))
     if shards == 1:
         hits, _ = _automaton_hits(spages, [r["needle"] for r in needles.collect()])
         return hits
+    if streaming:
+        # A stream is scanned once per shard in the same micro-batch; the union keeps every hit.
+        parts = []
+        for shard in range(shards):
+            part = needles.where(F.pmod(F.xxhash64("needle"), F.lit(shards)) == shard)
+            parts.append(_automaton_hits(spages, [r["needle"] for r in part.collect()])[0])
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
     # Dictionary too large for one broadcast: scan once per bounded shard, each pass
     # checkpointed before the next shard is loaded, and union the hits.
     parts = []

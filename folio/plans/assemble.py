@@ -85,7 +85,10 @@ def run_merge(pages: DataFrame, out_dir: str | None, failed_paths: DataFrame | N
     feature are refused; groups with a member in ``failed_paths`` fail alone. The pages of the
     remaining groups are renumbered and, when ``out_dir`` is given, written there in order.
     """
-    groups = A.merge_groups(A.documents(pages), FEATURE_WIDTH)
+    docs = pages.select("path")
+    if failed_paths is not None:
+        docs = docs.unionByName(failed_paths.select("path"))
+    groups = A.merge_groups(docs.distinct(), FEATURE_WIDTH)
     summary = A.merge_summary(groups, failed_paths)
     refused = summary.where(F.col("status").isin("collision", "failed")).select("dir", "feature")
     merged = A.merge_pages(pages, refused, FEATURE_WIDTH)

@@ -121,7 +121,7 @@ def decoded_ok(pages: DataFrame) -> DataFrame:
 
 
 def ingest(files: DataFrame, out_dir: str) -> DataFrame:
-    """Append newly seen files to the page table at ``out_dir``; returns what this run added.
+    """Append newly seen files to the page table at ``out_dir``; returns the whole table.
 
     The table is Parquet partitioned by ``status``: ``status=ok`` holds pages, the other
     partitions quarantine empty and undecodable files. A file is identified by ``path`` and
