@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import normalize_search_text
-from folio.session import ship_package
+from folio.session import checkpoint_dir, ship_package
 
 HITS_SCHEMA = "needle string, path string, page_no int"
 
@@ -145,17 +145,23 @@ def needle_hits(
         parts = []
         for shard in range(shards):
             part = needles.where(F.pmod(F.xxhash64("needle"), F.lit(shards)) == shard)
-            parts.append(_automaton_hits(spages, [r["needle"] for r in part.collect()])[0])
+            shard_needles = [r["needle"] for r in part.collect()]
+            if shard_needles:
+                parts.append(_automaton_hits(spages, shard_needles)[0])
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
     # Dictionary too large for one broadcast: scan once per bounded shard, each pass
     # checkpointed before the next shard is loaded, and union the hits.
+    checkpoint_dir(spages.sparkSession)
     parts = []
     for shard in range(shards):
         part = needles.where(F.pmod(F.xxhash64("needle"), F.lit(shards)) == shard)
-        hits, bc = _automaton_hits(spages, [r["needle"] for r in part.collect()])
+        shard_needles = [r["needle"] for r in part.collect()]
+        if not shard_needles:
+            continue
+        hits, bc = _automaton_hits(spages, shard_needles)
         parts.append(hits.checkpoint(eager=True))
         bc.destroy()
     out = parts[0]

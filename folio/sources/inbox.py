@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from folio.functions.paths import has_pdf_extension
@@ -120,6 +121,16 @@ def decoded_ok(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == "ok")
 
 
+def _ingested(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The page table written so far, or None before the first run has committed anything."""
+    try:
+        return spark.read.parquet(out_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def ingest(files: DataFrame, out_dir: str) -> DataFrame:
     """Append newly seen files to the page table at ``out_dir``; returns the whole table.
 
@@ -130,12 +141,9 @@ def ingest(files: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = files.sparkSession
     todo = pdf_files(files)
-    try:
-        done = spark.read.parquet(out_dir).select("path", "modification_time").distinct()
-        todo = todo.join(done, ["path", "modification_time"], "left_anti")
-    except Exception as exc:  # first run: nothing ingested yet
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
+    done = _ingested(spark, out_dir)
+    if done is not None:
+        todo = todo.join(done.select("path", "modification_time").distinct(), ["path", "modification_time"], "left_anti")
     added = decode_pages(todo, keep=("modification_time",))
     added.write.mode("append").partitionBy("status").parquet(out_dir)
     return spark.read.parquet(out_dir)
