@@ -130,14 +130,19 @@ def merge_pages(pages: DataFrame, refused: DataFrame | None = None, width: int =
     Members follow each other in path order (binary) and keep their page order, so a page's
     output number is its position in its group ordered by ``(path, page_no)``: the pages of
     earlier members plus its position in its own member. Groups listed in ``refused`` (``dir,
-    feature``) give no rows; that anti-join is against one row per refused group.
+    feature``) give no rows. Only the narrow keys are numbered; page content joins back on
+    ``(path, page_no)``, a unique key, so no task receives more than its share of pages.
     """
     content = [c for c in pages.columns if c not in ("path", "page_no")]
-    rows = with_merge_group(distinct_pages(pages, tuple(content)), width).where(F.col("feature").isNotNull())
+    unique = distinct_pages(pages, tuple(content))
+    keys = with_merge_group(unique.select("path", "page_no"), width).where(F.col("feature").isNotNull())
     if refused is not None:
-        rows = rows.join(refused.select("dir", "feature"), ["dir", "feature"], "left_anti")
-    numbered = number_within_groups(rows, ["dir", "feature"], ["path", "page_no"], "out_page_no")
-    return numbered.select("out_path", F.col("out_page_no").cast("long"), "path", "page_no", *content)
+        keys = keys.join(refused.select("dir", "feature"), ["dir", "feature"], "left_anti")
+    numbered = number_within_groups(
+        keys.select("dir", "feature", "out_path", "path", "page_no"), ["dir", "feature"], ["path", "page_no"], "out_page_no"
+    )
+    out = numbered.join(unique, ["path", "page_no"]) if content else numbered
+    return out.select("out_path", F.col("out_page_no").cast("long"), "path", "page_no", *content)
 
 
 def feature_slice(stem_col: F.Column | str, p1: int, p2: int, emit: str) -> tuple[F.Column, F.Column]:

@@ -69,18 +69,34 @@ def number_within_groups(
     group_by: Sequence[str],
     order_by: Sequence[Column | str],
     name: str = "pos",
-    global_name: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row inside its group, ordered by ``order_by``.
 
     Equivalent to ``row_number() over (partition by group_by order by order_by)`` but safe for a
-    group holding a large share of all rows: the global number comes from :func:`number_rows`
-    and each group's first number from a partially aggregated ``min`` joined back on the group.
-    ``global_name`` keeps the global number as a column too.
+    group holding a large share of all rows. Rows are range-partitioned on ``group_by + order_by``
+    and numbered locally; each (partition, group) segment then learns how many rows of its group
+    lie in earlier partitions. A group spans at most every partition, so the segment table has at
+    most partitions + groups rows, and the final join is keyed by (partition, group): no key holds
+    more rows than one range partition. Pass narrow rows; join wide columns back afterwards.
     """
-    g = global_name or "_nb_global"
-    numbered = number_rows(df, [*group_by, *order_by], g)
-    starts = numbered.groupBy(*group_by).agg(F.min(g).alias("_nb_start"))
-    out = numbered.join(starts, list(group_by)).withColumn(name, F.col(g) - F.col("_nb_start") + F.lit(1))
-    out = out.drop("_nb_start")
-    return out if global_name else out.drop(g)
+    groups = list(group_by)
+    local = _sorted_and_numbered_locally(df, [*groups, *order_by])
+    segments = local.groupBy(_PART, *groups).agg(
+        F.min(_LOCAL).alias("_nb_first"), F.count(F.lit(1)).alias("_nb_n")
+    )
+    earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    renamed = [f"_nb_g{i}" for i in range(len(groups))]
+    segments = segments.select(
+        F.col(_PART).alias("_nb_seg_part"),
+        *[F.col(g).alias(r) for g, r in zip(groups, renamed)],
+        "_nb_first",
+        F.coalesce(F.sum("_nb_n").over(earlier), F.lit(0)).alias("_nb_carry"),
+    )
+    cond = [local[_PART] == segments["_nb_seg_part"]] + [
+        local[g].eqNullSafe(segments[r]) for g, r in zip(groups, renamed)
+    ]
+    out = local.join(segments, cond).select(
+        *[local[c] for c in local.columns],
+        (F.col("_nb_carry") + local[_LOCAL] - F.col("_nb_first") + F.lit(1)).alias(name),
+    )
+    return out.drop(_PART, _LOCAL)
