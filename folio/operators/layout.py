@@ -33,15 +33,19 @@ def rejected_workbooks(plan: DataFrame) -> DataFrame:
 def layout_paths(plan: DataFrame) -> DataFrame:
     """``(workbook, level1, level2, path, n_rows)`` of valid workbooks, after trimming.
 
-    Pairs compare case-sensitively; ``n_rows`` counts input rows, repeats included. Rejected
-    workbooks are removed by an anti-join against one row per rejected workbook.
+    Pairs compare case-sensitively; ``n_rows`` counts input rows, repeats included. Rows are first
+    aggregated to one per (workbook, pair) with a flag for unusable rows (a partial aggregate, so a
+    workbook holding many rows is combined before the shuffle); rejected workbooks are then removed
+    from that much smaller table.
     """
-    valid = plan.join(rejected_workbooks(plan).select("workbook"), "workbook", "left_anti")
-    trimmed = valid.select("workbook", strip_ws("level1").alias("level1"), strip_ws("level2").alias("level2"))
-    return (
-        trimmed.groupBy("workbook", "level1", "level2")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select("workbook", "level1", "level2", F.concat_ws("/", "level1", "level2").alias("path"), "n_rows")
+    bad = is_unusable(F.col("level1")) | is_unusable(F.col("level2"))
+    pairs = plan.groupBy("workbook", strip_ws("level1").alias("level1"), strip_ws("level2").alias("level2")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(bad.cast("int")).alias("_bad")
+    )
+    rejected = pairs.where(F.col("_bad") == 1).select("workbook").distinct()
+    valid = pairs.join(rejected, "workbook", "left_anti")
+    return valid.select(
+        "workbook", "level1", "level2", F.concat_ws("/", "level1", "level2").alias("path"), "n_rows"
     )
 
 

@@ -9,6 +9,8 @@ Two physical forms give the same hits:
   broadcast only after its size has been measured; a dictionary above the limit is cut into
   hash shards of bounded size, each scanned in its own pass, so every needle is still matched.
 
+The dictionary maps each needle (a term's search form) to the spellings that produce it, and both
+forms emit ``(term, path, page_no)`` directly, so hits never need a join back to the dictionary.
 Matching is map-side: pages are never shuffled, only narrow hit rows are.
 """
 
@@ -23,9 +25,9 @@ from pyspark.sql import functions as F
 from folio.functions.text import normalize_search_text
 from folio.session import checkpoint_dir, ship_package
 
-HITS_SCHEMA = "needle string, path string, page_no int"
+HITS_SCHEMA = "term string, path string, page_no int"
 
-# Largest dictionary, in bytes of needle text, broadcast as one automaton.
+# Largest dictionary, in bytes of needle and term text, broadcast as one automaton.
 MAX_DICTIONARY_BYTES = 64 * 1024 * 1024
 # Up to this many needles the pure-JVM join form is used.
 JOIN_MAX_NEEDLES = 16
@@ -33,29 +35,29 @@ JOIN_MAX_NEEDLES = 16
 _AUTOMATA: dict = {}
 
 
-def _automaton(needles_bc):
-    """Build the automaton once per Python worker and broadcast."""
-    key, needles = needles_bc.value
+def _automaton(dictionary_bc):
+    """Build the automaton once per Python worker and broadcast; each needle's value is its spellings."""
+    key, entries = dictionary_bc.value
     automaton = _AUTOMATA.get(key)
     if automaton is None:
         import ahocorasick
 
         automaton = ahocorasick.Automaton()
-        for needle in needles:
-            automaton.add_word(needle, needle)
+        for needle, terms in entries:
+            automaton.add_word(needle, terms)
         automaton.make_automaton()
         _AUTOMATA.clear()
         _AUTOMATA[key] = automaton
     return automaton
 
 
-def _automaton_scan(needles_bc):
-    """Arrow function: (path, page_no, text) batches to (needle, path, page_no) hit batches."""
+def _automaton_scan(dictionary_bc):
+    """Arrow function: (path, page_no, stext) batches to (term, path, page_no) hit batches."""
 
     def scan(batches):
         import pyarrow as pa
 
-        automaton = _automaton(needles_bc)
+        automaton = _automaton(dictionary_bc)
         for batch in batches:
             texts = batch.column(2).to_pylist()
             rows: list[int] = []
@@ -63,14 +65,16 @@ def _automaton_scan(needles_bc):
             for i, text in enumerate(texts):
                 if not text:
                     continue
-                seen = {needle for _, needle in automaton.iter(text)}
-                for needle in seen:
+                seen = set()
+                for _, terms in automaton.iter(text):
+                    seen.update(terms)
+                for term in seen:
                     rows.append(i)
-                    found.append(needle)
+                    found.append(term)
             take = pa.array(rows, type=pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, type=pa.string()), batch.column(0).take(take), batch.column(1).take(take)],
-                names=["needle", "path", "page_no"],
+                names=["term", "path", "page_no"],
             )
 
     return scan
@@ -95,34 +99,44 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _join_hits(spages: DataFrame, needles: DataFrame) -> DataFrame:
-    # The needle table passed the JOIN_MAX_NEEDLES count check, so it is small by construction.
-    return spages.join(F.broadcast(needles), F.col("stext").contains(F.col("needle"))).select(
-        "needle", "path", "page_no"
+def _join_hits(spages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    # The dictionary passed the JOIN_MAX_NEEDLES count check, so it is small by construction.
+    return spages.join(F.broadcast(dictionary), F.col("stext").contains(F.col("needle"))).select(
+        "term", "path", "page_no"
     )
 
 
-def _automaton_hits(spages: DataFrame, needles: list[str]) -> tuple[DataFrame, object]:
+def _entries(dictionary: DataFrame) -> list[tuple[str, tuple[str, ...]]]:
+    """``(needle, spellings)`` pairs; the dictionary was measured before it is collected."""
+    grouped = dictionary.groupBy("needle").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return sorted((r["needle"], tuple(r["terms"])) for r in grouped.collect())
+
+
+def _automaton_hits(spages: DataFrame, entries: list) -> tuple[DataFrame, object]:
     spark = spages.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast((uuid.uuid4().hex, sorted(needles)))
+    bc = spark.sparkContext.broadcast((uuid.uuid4().hex, entries))
     return spages.mapInArrow(_automaton_scan(bc), HITS_SCHEMA), bc
 
 
-def needle_hits(
+def term_hits(
     pages: DataFrame,
-    needles: DataFrame,
+    dictionary: DataFrame,
     mode: str,
     method: str = "auto",
     max_dictionary_bytes: int = MAX_DICTIONARY_BYTES,
 ) -> DataFrame:
-    """``(needle, path, page_no)`` for every page whose search text contains a needle.
+    """``(term, path, page_no)`` for every page whose search text contains a term's needle.
 
-    ``needles`` has a ``needle`` column already in search form; empty needles never match.
-    Rows may repeat when a page is stored twice; callers deduplicate narrow hit rows.
+    ``dictionary`` has ``needle`` (already in search form) and ``term`` (the spelling to credit);
+    empty needles never match. Rows may repeat when a page is stored twice; callers deduplicate
+    the narrow hit rows.
     """
-    needles = needles.select("needle").where(F.col("needle") != "").distinct()
-    stats = needles.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("needle")).alias("bytes")).first()
+    dictionary = dictionary.select("needle", "term").where(F.col("needle") != "").distinct()
+    stats = dictionary.agg(
+        F.count_distinct("needle").alias("n"),
+        F.sum(F.octet_length("needle") + F.octet_length("term")).alias("bytes"),
+    ).first()
     n_needles, n_bytes = int(stats["n"]), int(stats["bytes"] or 0)
     spages = search_pages(pages, mode)
     if n_needles == 0:
@@ -130,7 +144,7 @@ def needle_hits(
     if method == "auto":
         method = "join" if n_needles <= JOIN_MAX_NEEDLES else "automaton"
     if method == "join":
-        return _join_hits(spages, needles)
+        return _join_hits(spages, dictionary)
     if method != "automaton":
         raise ValueError(f"unknown matching method {method!r}")
     streaming = spages.isStreaming
@@ -138,32 +152,23 @@ def needle_hits(
         spages = spread(spages)
     shards = max(1, math.ceil(n_bytes / max_dictionary_bytes))
     if shards == 1:
-        hits, _ = _automaton_hits(spages, [r["needle"] for r in needles.collect()])
-        return hits
-    if streaming:
-        # A stream is scanned once per shard in the same micro-batch; the union keeps every hit.
-        parts = []
-        for shard in range(shards):
-            part = needles.where(F.pmod(F.xxhash64("needle"), F.lit(shards)) == shard)
-            shard_needles = [r["needle"] for r in part.collect()]
-            if shard_needles:
-                parts.append(_automaton_hits(spages, shard_needles)[0])
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-    # Dictionary too large for one broadcast: scan once per bounded shard, each pass
-    # checkpointed before the next shard is loaded, and union the hits.
-    checkpoint_dir(spages.sparkSession)
+        return _automaton_hits(spages, _entries(dictionary))[0]
+    # Dictionary too large for one broadcast: scan once per bounded shard (all spellings of a
+    # needle stay in one shard) and union the hits. A batch scan checkpoints each pass before the
+    # next shard is loaded; a stream scans every shard in the same micro-batch.
+    if not streaming:
+        checkpoint_dir(spages.sparkSession)
     parts = []
     for shard in range(shards):
-        part = needles.where(F.pmod(F.xxhash64("needle"), F.lit(shards)) == shard)
-        shard_needles = [r["needle"] for r in part.collect()]
-        if not shard_needles:
+        entries = _entries(dictionary.where(F.pmod(F.xxhash64("needle"), F.lit(shards)) == shard))
+        if not entries:
             continue
-        hits, bc = _automaton_hits(spages, shard_needles)
-        parts.append(hits.checkpoint(eager=True))
-        bc.destroy()
+        hits, bc = _automaton_hits(spages, entries)
+        if streaming:
+            parts.append(hits)
+        else:
+            parts.append(hits.checkpoint(eager=True))
+            bc.destroy()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import normalize_search_text
-from folio.operators.matching import needle_hits
+from folio.operators.matching import term_hits
 from folio.operators.numbering import number_rows, number_within_groups
 
 BATCH_SIZE = 20
@@ -45,10 +45,7 @@ def match_terms(
     A term hits a page when its non-empty search form occurs in the page's search form;
     overlaps count and matches never cross pages.
     """
-    d = dictionary(terms, mode, collisions)
-    hits = needle_hits(pages, d, mode, method).distinct()
-    # The dictionary is bounded by the measured term list, and hit rows are narrow.
-    return hits.join(d, "needle").select("term", "path", "page_no").distinct()
+    return term_hits(pages, dictionary(terms, mode, collisions), mode, method).distinct()
 
 
 def union_hit_pages(hits: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from folio.operators.matching import needle_hits
+from folio.operators.matching import term_hits
 from folio.operators.search import dictionary
 
 PAGES_SCHEMA = "path string, page_no int, text string, rotation int"
@@ -28,11 +28,8 @@ def stream_hits(pages: DataFrame, terms: DataFrame, mode: str = "digits") -> Dat
 
     The term list is static: its search forms are computed once when the query is built.
     """
-    d = dictionary(terms, mode, "all")
-    hits = needle_hits(pages.select("path", "page_no", "text"), d, mode)
-    # Stream-static equi-join: Spark broadcasts the dictionary only when its measured size allows.
-    credited = hits.join(d, "needle").select("term", "path", "page_no")
-    return credited.dropDuplicates(["term", "path", "page_no"])
+    hits = term_hits(pages.select("path", "page_no", "text"), dictionary(terms, mode, "all"), mode)
+    return hits.dropDuplicates(["term", "path", "page_no"])
 
 
 def start_hits_query(

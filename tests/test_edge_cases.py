@@ -172,16 +172,16 @@ def test_collisions_last_credits_only_the_last_spelling(spark, small_pages):
 
 
 def test_sharded_dictionary_matches_single_automaton(spark, small_pages):
-    terms = terms_from_list(spark, ["12345678, alpha, 345, ID, 678alpha, zz"])
-    d = S.dictionary(terms, "digits")
-    from folio.operators.matching import needle_hits
+    from folio.operators.matching import term_hits
 
-    one = rows(needle_hits(small_pages, d, "digits", "automaton").distinct(), "needle", "path", "page_no")
-    sharded = rows(
-        needle_hits(small_pages, d, "digits", "automaton", max_dictionary_bytes=4).distinct(), "needle", "path", "page_no"
-    )
-    assert one == sharded
+    terms = terms_from_list(spark, ["12345678, 12.345.678, alpha, 345, ID, 678alpha, zz"])
+    d = S.dictionary(terms, "digits")
+    one = rows(term_hits(small_pages, d, "digits", "automaton").distinct(), "term", "path", "page_no")
+    sharded = rows(term_hits(small_pages, d, "digits", "automaton", max_dictionary_bytes=4).distinct(), "term", "path", "page_no")
+    joined = rows(term_hits(small_pages, d, "digits", "join").distinct(), "term", "path", "page_no")
+    assert one == sharded == joined
     assert ("678alpha", "b.pdf", 1) in one
+    assert ("12.345.678", "a.pdf", 1) in one and ("12345678", "a.pdf", 1) in one
 
 
 def test_batches_of_twenty_numbered_across_documents(spark):
