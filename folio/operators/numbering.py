@@ -100,3 +100,26 @@ def number_within_groups(
         (F.col("_nb_carry") + local[_LOCAL] - F.col("_nb_first") + F.lit(1)).alias(name),
     )
     return out.drop(_PART, _LOCAL)
+
+
+def number_by_int_within_groups(
+    df: DataFrame, group_by: Sequence[str], int_col: str, name: str = "pos", block: int = 1024
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in its group, ordered by an integer column
+    whose values are distinct within a group (a page number, for one).
+
+    The integer range of each group is cut into blocks of ``block`` values. A row's position is
+    the number of rows of its group in earlier blocks plus its rank inside its block. The rank is
+    a window over one (group, block), which holds at most ``block`` rows because the values are
+    distinct; the per-block counts are one row per non-empty block. So a group holding a third of
+    all rows is spread over many tasks, and nothing is checkpointed or sampled.
+    """
+    groups = list(group_by)
+    keyed = df.withColumn("_nb_blk", F.floor(F.col(int_col) / F.lit(block)))
+    counts = keyed.groupBy(*groups, "_nb_blk").agg(F.count(F.lit(1)).alias("_nb_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_nb_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, "_nb_blk", F.coalesce(F.sum("_nb_n").over(earlier), F.lit(0)).alias("_nb_off"))
+    inside = Window.partitionBy(*groups, "_nb_blk").orderBy(int_col)
+    ranked = keyed.withColumn("_nb_rank", F.row_number().over(inside))
+    out = ranked.join(offsets, [*groups, "_nb_blk"])
+    return out.withColumn(name, F.col("_nb_off") + F.col("_nb_rank")).drop("_nb_blk", "_nb_off", "_nb_rank")

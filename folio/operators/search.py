@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import normalize_search_text
 from folio.operators.matching import term_hits
-from folio.operators.numbering import number_rows, number_within_groups
+from folio.operators.numbering import number_by_int_within_groups, number_rows
 
 BATCH_SIZE = 20
 
@@ -72,10 +72,11 @@ def terms_in_many_documents(hits: DataFrame) -> DataFrame:
 def batch_pages(hit_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """``(path, batch_no, page_no)``: each document's hit pages cut into runs of ``size``.
 
-    Positions inside a document come from :func:`number_within_groups`, so a document holding
-    most of the hits is still numbered by many tasks.
+    Positions inside a document come from :func:`number_by_int_within_groups` over the distinct
+    page numbers, so a document holding most of the hits is still numbered by many tasks.
     """
-    ranked = number_within_groups(hit_pages.select("path", "page_no"), ["path"], ["page_no"], "pos")
+    distinct = hit_pages.select("path", "page_no").distinct()
+    ranked = number_by_int_within_groups(distinct, ["path"], "page_no", "pos")
     return ranked.select("path", (F.floor((F.col("pos") - 1) / size) + 1).cast("long").alias("batch_no"), "page_no")
 
 
