@@ -1,14 +1,19 @@
 """Exact row numbering over data of any size and skew, without a single-partition window.
 
 A window with no ``partitionBy`` (or one partitioned by a hot key) sends every row to one task.
-Instead rows are range-partitioned on the ordering keys, sorted inside each partition and
-numbered locally; per-partition counts (one row per partition, so their size is bounded by the
-partition count) give each partition its offset. The range-partitioned, locally numbered rows
-are checkpointed first, so the sampled range bounds, and with them the local numbers, stay fixed
-for every later use, and the lineage is cut.
-
-A key holding a third of all rows is split across partitions by its ordering columns, so no task
-receives more than its share.
+Three exact alternatives are provided:
+
+* :func:`number_rows` numbers rows in one total order. Rows are range-partitioned on the ordering
+  keys, sorted inside each partition and numbered locally; per-partition counts (one row per
+  partition, so their size is bounded by the partition count) give each partition its offset.
+  The range-partitioned, locally numbered rows are checkpointed first, so the sampled range
+  bounds, and with them the local numbers, stay fixed for every later use.
+* :func:`number_within_groups` numbers rows inside groups in any order the same way, then carries
+  counts across the partitions a large group spans, joining on (partition, group).
+* :func:`number_by_int_within_groups` numbers rows inside groups by a distinct integer (a page
+  number) with no checkpoint: blocks of the integer range bound every window partition.
+
+In all three, a key holding a third of all rows is split across many tasks.
 """
 
 from __future__ import annotations
