@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import strip_ws
+from folio.session import shuffle_partitions
 
 
 def is_unusable(level: Column) -> Column:
@@ -54,11 +55,17 @@ def write_layout(paths: DataFrame, out_dir: str) -> None:
 
     Dynamic partition overwrite replaces only the folders being written, so running the job
     again, or for another batch of workbooks, is safe.
+
+    The cost of this write is one file per folder, whatever the rows weigh, so the folders are
+    hashed over a fixed number of tasks (each folder in exactly one task, hence one file). A
+    column-only ``repartition`` would let adaptive execution coalesce the few, narrow rows into
+    a single task that then creates every folder in turn.
     """
-    spark = paths.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        paths.repartition("level1", "level2").write.mode("overwrite").partitionBy("level1", "level2").parquet(out_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    n = shuffle_partitions(paths.sparkSession)
+    (
+        paths.repartition(n, "level1", "level2")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("level1", "level2")
+        .parquet(out_dir)
+    )

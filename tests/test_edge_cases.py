@@ -369,6 +369,11 @@ def test_layout_rejects_whole_workbook(spark, scratch_dir):
     L.write_layout(paths, scratch_dir)
     L.write_layout(paths, scratch_dir)
     assert spark.read.parquet(scratch_dir).count() == 2
+    # Another batch of workbooks replaces only the folders it writes.
+    later = spark.createDataFrame([(9, "w6", "E", "03")], "row_pos long, workbook string, level1 string, level2 string")
+    L.write_layout(L.layout_paths(later), scratch_dir)
+    assert rows(spark.read.parquet(scratch_dir), "workbook", "path") == [("w1", "N/01"), ("w1", "S/02"), ("w6", "E/03")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
 
 
 def test_decode_pages_statuses(spark):
