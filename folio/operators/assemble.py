@@ -16,11 +16,7 @@ from pyspark.sql import functions as F
 from folio.functions.paths import extract_feature, merge_feature, merge_out_path, name_slice, parent_dir, stem
 from folio.functions.text import page_suffix
 from folio.operators.numbering import number_within_groups
-
-
-def distinct_pages(pages: DataFrame, cols: tuple[str, ...] = ("text",)) -> DataFrame:
-    """One row per ``(path, page_no)``; rows repeating a page are copies of it."""
-    return pages.select("path", "page_no", *cols).dropDuplicates(["path", "page_no"])
+from folio.operators.pages import distinct_pages
 
 
 def documents(pages: DataFrame) -> DataFrame:

@@ -20,8 +20,12 @@ def is_valid_turn(degrees: Column) -> Column:
 
 
 def unique_events(log: DataFrame) -> DataFrame:
-    """One row per ``fix_id``; rows sharing a ``fix_id`` are copies of one event."""
-    return log.dropDuplicates(["fix_id"])
+    """One row per ``fix_id``; rows sharing a ``fix_id`` are copies of one event.
+
+    As re-sent events are whole-row copies, a hash ``distinct`` removes them, combining copies
+    inside each task before the shuffle; no sort and no aggregation buffer holding the strings.
+    """
+    return log.distinct()
 
 
 def valid_events(log: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import normalize_search_text as search_form
 from folio.operators import search as S
+from folio.operators.pages import distinct_pages
 from folio.sources.tables import read_table
 from folio.sources.terms import require_terms, terms_from_lines
 
@@ -32,7 +33,7 @@ def normalize_search_text(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct page with its lower-cased and digit search forms."""
     pages = load_pages(spark, root)
     return (
-        pages.dropDuplicates(["path", "page_no"])
+        distinct_pages(pages)
         .select(
             "path",
             "page_no",

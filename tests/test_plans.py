@@ -71,3 +71,13 @@ def test_rotation_job_runs_whole(spark, scratch_dir):
     assert written.where(F.col("page_no") != 1).exceptAll(
         spark.read.parquet(f"{table_dir('sf0.001')}/doc_pages.parquet").where(F.col("page_no") != 1)
     ).count() == 0
+
+
+@pytest.mark.parametrize("name", ["normalize_search_text", "split_documents_by_page"])
+def test_page_copies_are_removed_by_hash_not_sort(spark, scratch_dir, name):
+    if name == "split_documents_by_page":
+        plan = _plan(assemble.run_split(assemble.load_pages(spark, table_dir("sf0.001")), None).pages)
+    else:
+        plan = _plan(search.normalize_search_text(spark, table_dir("sf0.001")))
+    assert "SortAggregate" not in plan
+    assert "HashAggregate" in plan
