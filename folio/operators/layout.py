@@ -31,25 +31,61 @@ def rejected_workbooks(plan: DataFrame) -> DataFrame:
     return invalid_rows(plan).groupBy("workbook").agg(F.count(F.lit(1)).alias("n_invalid"))
 
 
-def layout_paths(plan: DataFrame) -> DataFrame:
-    """``(workbook, level1, level2, path, n_rows)`` of valid workbooks, after trimming.
+def plan_pairs(plan: DataFrame) -> DataFrame:
+    """``(workbook, level1, level2, n_rows, n_invalid)``: one row per workbook and trimmed pair.
 
-    Pairs compare case-sensitively; ``n_rows`` counts input rows, repeats included. Rows are first
-    aggregated to one per (workbook, pair) with a flag for unusable rows (a partial aggregate, so a
-    workbook holding many rows is combined before the shuffle); rejected workbooks are then removed
-    from that much smaller table.
+    A partial aggregate, so a workbook holding many rows is combined before the shuffle; every
+    later step works on this much smaller table.
     """
     bad = is_unusable(F.col("level1")) | is_unusable(F.col("level2"))
-    pairs = plan.groupBy("workbook", strip_ws("level1").alias("level1"), strip_ws("level2").alias("level2")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max(bad.cast("int")).alias("_bad")
+    return plan.groupBy("workbook", strip_ws("level1").alias("level1"), strip_ws("level2").alias("level2")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("n_invalid")
     )
-    rejected = pairs.where(F.col("_bad") == 1).select("workbook").distinct()
-    valid = pairs.join(rejected, "workbook", "left_anti")
-    return valid.select(
+
+
+def _valid_pairs(pairs: DataFrame) -> DataFrame:
+    rejected = pairs.where(F.col("n_invalid") > 0).select("workbook").distinct()
+    return pairs.join(rejected, "workbook", "left_anti")
+
+
+def layout_paths(plan: DataFrame) -> DataFrame:
+    """``(workbook, level1, level2, path, n_rows)`` of valid workbooks, after trimming.
+
+    Pairs compare case-sensitively; ``n_rows`` counts input rows, repeats included. Rejected
+    workbooks are removed from the per-pair table of :func:`plan_pairs`.
+    """
+    return _valid_pairs(plan_pairs(plan)).select(
         "workbook", "level1", "level2", F.concat_ws("/", "level1", "level2").alias("path"), "n_rows"
     )
 
 
+def layout_summary(plan: DataFrame) -> DataFrame:
+    """One row accounting for a layout run, zeros shown.
+
+    ``workbooks`` and ``rejected_workbooks``; ``rows`` read, ``invalid_rows`` among them and
+    ``laid_out_rows`` of valid workbooks (repeated rows counted each time); ``paths``, the
+    distinct folders laid out, which is fewer than the rows when rows repeat or workbooks share
+    folders. Per-workbook totals and distinct paths meet in one tagged union and one aggregate.
+    """
+    pairs = plan_pairs(plan)
+    per_workbook = pairs.groupBy("workbook").agg(
+        F.sum("n_rows").alias("rows"), F.sum("n_invalid").alias("invalid")
+    )
+    paths = _valid_pairs(pairs).select("level1", "level2").distinct()
+    tagged = per_workbook.select(F.lit("workbook").alias("k"), "rows", "invalid").unionByName(
+        paths.select(F.lit("path").alias("k"), F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("invalid"))
+    )
+    is_wb = F.col("k") == "workbook"
+    return tagged.agg(
+        F.count_if(is_wb).alias("workbooks"),
+        F.count_if(is_wb & (F.col("invalid") > 0)).alias("rejected_workbooks"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("invalid"), F.lit(0)).cast("long").alias("invalid_rows"),
+        F.coalesce(F.sum(F.when(F.col("invalid") == 0, F.col("rows"))), F.lit(0)).cast("long").alias("laid_out_rows"),
+        F.count_if(F.col("k") == "path").alias("paths"),
+    )
+
+
 def write_layout(paths: DataFrame, out_dir: str) -> None:
     """Lay the paths out under ``out_dir`` partitioned by ``level1`` and ``level2``.
 

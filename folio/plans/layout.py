@@ -1,8 +1,9 @@
 """Folder-layout jobs over a data folder holding ``folder_plan``.
 
 :func:`run_layout` is the complete job: it reports invalid rows per rejected workbook, writes
-nothing for a rejected workbook, and lays out the distinct folder paths of the valid ones
-partitioned by parent and child (safe to repeat).
+nothing for a rejected workbook, lays out the distinct folder paths of the valid ones
+partitioned by parent and child (safe to repeat), and accounts for rows read against folders
+laid out.
 """
 
 from __future__ import annotations
@@ -21,10 +22,16 @@ def validate_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return L.invalid_rows(read_table(spark, root, "folder_plan"))
 
 
+def folder_layout_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: workbooks read and rejected, rows read, invalid and laid out, distinct folder paths."""
+    return L.layout_summary(read_table(spark, root, "folder_plan"))
+
+
 @dataclass
 class LayoutRun:
     invalid: DataFrame
     paths: DataFrame
+    summary: DataFrame
     out_dir: str | None
 
 
@@ -33,7 +40,7 @@ def run_layout(plan: DataFrame, out_dir: str | None) -> LayoutRun:
     paths = L.layout_paths(plan)
     if out_dir:
         L.write_layout(paths, out_dir)
-    return LayoutRun(invalid=L.invalid_rows(plan), paths=paths, out_dir=out_dir)
+    return LayoutRun(invalid=L.invalid_rows(plan), paths=paths, summary=L.layout_summary(plan), out_dir=out_dir)
 
 
 def folder_plan_layout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

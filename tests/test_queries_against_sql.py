@@ -57,7 +57,7 @@ CASES = list(_cases())
 
 
 def test_every_sql_constant_has_a_job():
-    assert len(CASES) >= 58
+    assert len(CASES) >= 59
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
