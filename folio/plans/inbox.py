@@ -70,9 +70,8 @@ def inbox_merge_by_feature(
     out = out_dir or scratch_dir(spark, "inbox-merge")
     flat = C.scan_flat(load_files(spark, root), inbox_root).select("path")
     files = load_files(spark, root).join(flat, "path", "left_semi")
-    decoded = I.decode_pages(files)
-    failed = decoded.where(F.col("status") != "ok").select("path")
-    run_merge(I.decoded_ok(decoded).select("path", "page_no", "text"), out, failed)
+    failed = I.quarantine(files).select("path")
+    run_merge(I.decoded_ok(I.decode_pages(files)).select("path", "page_no", "text"), out, failed)
     return spark.read.parquet(out).select("out_path", "out_page_no", "path", "page_no")
 
 
@@ -82,9 +81,7 @@ def inbox_term_search(spark: SparkSession, root: str, out_dir: str | None = None
     Undecodable and empty files are written to ``out_dir/quarantine`` and not searched.
     """
     out = out_dir or scratch_dir(spark, "inbox-search")
-    decoded = _decoded(spark, root)
-    decoded.where(F.col("status") != "ok").select("path", "status").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
+    files = I.pdf_files(load_files(spark, root))
+    I.quarantine(files).write.mode("overwrite").parquet(f"{out}/quarantine")
     terms = require_terms(terms_from_lines(read_table(spark, root, "search_terms")))
-    return run_term_search(I.decoded_ok(decoded).select("path", "page_no", "text"), terms).batches
+    return run_term_search(I.decoded_ok(I.decode_pages(files)).select("path", "page_no", "text"), terms).batches

@@ -116,6 +116,16 @@ def decode_with(files: DataFrame, decoder: Callable[[bytes], list[str]]) -> Data
     return files.select("path", "content").mapInArrow(run, PAGES_SCHEMA)
 
 
+def quarantine(files: DataFrame) -> DataFrame:
+    """``(path, status)`` of files that are empty or cannot be decoded.
+
+    Only the validity of each file is tested; no file is split into pages, so listing the
+    failures of a corpus costs one pass over the bytes and no exploded rows.
+    """
+    status = decode_status(F.col("content"))
+    return files.select("path", status.alias("status")).where(F.col("status") != "ok")
+
+
 def decoded_ok(pages: DataFrame) -> DataFrame:
     """The page rows of successfully decoded files."""
     return pages.where(F.col("status") == "ok")

@@ -393,6 +393,16 @@ def test_decode_pages_statuses(spark):
     ]
 
 
+def test_quarantine_lists_the_files_the_decoder_fails(spark):
+    # Made-up file contents, including bytes that are not UTF-8.
+    files = spark.createDataFrame(
+        [("/i/a.pdf", b"one\x0ctwo"), ("/i/b.pdf", b"\xff\xfe"), ("/i/c.PDF", b""), ("/i/d.pdf", b"\x0c")],
+        "path string, content binary",
+    )
+    failed = rows(I.decode_pages(files).where("status <> 'ok'"), "path", "status")
+    assert rows(I.quarantine(files), "path", "status") == failed == [("/i/b.pdf", "error"), ("/i/c.PDF", "empty")]
+
+
 def test_python_decoder_agrees_with_jvm_decoder(spark):
     files = spark.createDataFrame([("/i/a.pdf", b"one\x0ctwo"), ("/i/b.pdf", b"\xff"), ("/i/c.pdf", b"")], "path string, content binary")
     jvm = rows(I.decode_pages(files), "path", "page_no", "text", "status")
