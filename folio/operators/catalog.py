@@ -47,15 +47,20 @@ def scan_recursive(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def scan_flat(files: DataFrame, root: str) -> DataFrame:
-    """``(folder, path)`` of PDFs held directly in a folder one level below ``root``."""
+def in_batch_folder(path: F.Column, root: str) -> F.Column:
+    """True for a PDF held directly in a folder one level below ``root`` (not in its subfolders)."""
     prefix = root.rstrip("/") + "/"
-    p = F.col("path")
-    folder = parent_dir(p)
+    folder = parent_dir(path)
     batch_folder = folder.startswith(prefix) & ~F.substring(folder, len(prefix) + 1, 1 << 30).contains("/") & (
         F.char_length(folder) > len(prefix)
     )
-    return files.where(batch_folder & has_pdf_extension(p)).select(folder.alias("folder"), "path")
+    return batch_folder & has_pdf_extension(path)
+
+
+def scan_flat(files: DataFrame, root: str) -> DataFrame:
+    """``(folder, path)`` of PDFs held directly in a folder one level below ``root``."""
+    p = F.col("path")
+    return files.where(in_batch_folder(p, root)).select(parent_dir(p).alias("folder"), "path")
 
 
 def order_catalog(files: DataFrame) -> DataFrame:

@@ -68,8 +68,7 @@ def inbox_merge_by_feature(
     A group with an empty or undecodable member fails alone and gives no rows.
     """
     out = out_dir or scratch_dir(spark, "inbox-merge")
-    flat = C.scan_flat(load_files(spark, root), inbox_root).select("path")
-    files = load_files(spark, root).join(flat, "path", "left_semi")
+    files = load_files(spark, root).where(C.in_batch_folder(F.col("path"), inbox_root))
     failed = I.quarantine(files).select("path")
     run_merge(I.decoded_ok(I.decode_pages(files)).select("path", "page_no", "text"), out, failed)
     return spark.read.parquet(out).select("out_path", "out_page_no", "path", "page_no")
