@@ -131,7 +131,8 @@ def merge_pages(pages: DataFrame, refused: DataFrame | None = None, width: int =
     """
     content = [c for c in pages.columns if c not in ("path", "page_no")]
     unique = distinct_pages(pages, tuple(content))
-    keys = with_merge_group(unique.select("path", "page_no"), width).where(F.col("feature").isNotNull())
+    # The keys are deduplicated on their own, so numbering never moves page content.
+    keys = with_merge_group(distinct_pages(pages, ()), width).where(F.col("feature").isNotNull())
     if refused is not None:
         keys = keys.join(refused.select("dir", "feature"), ["dir", "feature"], "left_anti")
     numbered = number_within_groups(

@@ -42,7 +42,8 @@ def net_turns(log: DataFrame) -> DataFrame:
 
     A partial aggregate, so a document with a large share of all events is pre-summed per task.
     """
-    return valid_events(log).groupBy("path").agg(
+    narrow = log.select("fix_id", "path", "degrees", "reviewed_at")
+    return valid_events(narrow).groupBy("path").agg(
         F.count(F.lit(1)).alias("n_corrections"),
         F.sum("degrees").cast("long").alias("delta"),
         F.max("reviewed_at").alias("last_reviewed_at"),
