@@ -18,7 +18,7 @@ from folio.plans.search import run_term_search
 from folio.session import scratch_dir
 from folio.sources import inbox as I
 from folio.sources.tables import read_table
-from folio.sources.terms import require_terms, terms_from_lines
+from folio.sources.terms import terms_from_lines
 
 INBOX_ROOT = "/srv/inbox"
 
@@ -82,5 +82,5 @@ def inbox_term_search(spark: SparkSession, root: str, out_dir: str | None = None
     out = out_dir or scratch_dir(spark, "inbox-search")
     files = I.pdf_files(load_files(spark, root))
     I.quarantine(files).write.mode("overwrite").parquet(f"{out}/quarantine")
-    terms = require_terms(terms_from_lines(read_table(spark, root, "search_terms")))
+    terms = terms_from_lines(read_table(spark, root, "search_terms"))
     return run_term_search(I.decoded_ok(I.decode_pages(files)).select("path", "page_no", "text"), terms).batches

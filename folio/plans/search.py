@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from folio.functions.text import normalize_search_text as search_form
 from folio.operators import search as S
 from folio.operators.pages import distinct_pages
+from folio.session import checkpoint_dir
 from folio.sources.tables import read_table
 from folio.sources.terms import require_terms, terms_from_lines
 
@@ -104,11 +105,13 @@ def run_term_search(
 ) -> TermSearchReport:
     """The whole search: fail on an empty term list, match, batch, warn and summarise.
 
-    Hits are checkpointed once, so batches, warnings and summary all read the same matched rows
-    instead of scanning the pages three times.
+    Hits (narrow ``term, path, page_no`` rows) are checkpointed once to the shared checkpoint
+    folder, so batches, warnings and summary all read the same matched rows instead of scanning
+    the pages three times.
     """
     require_terms(terms)
-    hits = S.match_terms(pages, terms, mode, collisions=collisions)
+    checkpoint_dir(pages.sparkSession)
+    hits = S.match_terms(pages, terms, mode, collisions=collisions).checkpoint(eager=True)
     return TermSearchReport(
         batches=S.print_batches(S.union_hit_pages(hits), batch_size),
         multi_document_terms=S.terms_in_many_documents(hits),
@@ -117,5 +120,9 @@ def run_term_search(
 
 
 def term_search_print_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Numbered print batches of 20 hit pages, digit mode, over the whole page table."""
-    return run_term_search(load_pages(spark, root), load_terms(spark, root)).batches
+    """Numbered print batches of 20 hit pages, digit mode, over the whole page table.
+
+    The term list is checked for emptiness once, inside :func:`run_term_search`.
+    """
+    terms = terms_from_lines(read_table(spark, root, "search_terms"))
+    return run_term_search(load_pages(spark, root), terms).batches

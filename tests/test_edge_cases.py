@@ -171,6 +171,24 @@ def test_collisions_last_credits_only_the_last_spelling(spark, small_pages):
     assert {(p, n) for _, p, n in every} == {(p, n) for _, p, n in last}
 
 
+def test_whole_search_reports_batches_warnings_and_summary(spark, small_pages):
+    from folio.plans.search import run_term_search
+
+    terms = terms_from_list(spark, ["12345678, alpha,,-.-", "zz"])
+    run = run_term_search(small_pages, terms)
+    assert rows(run.batches, "batch_id", "path", "batch_no", "n_pages", "pages") == [
+        (1, "a.pdf", 1, 1, "1"), (2, "b.pdf", 1, 1, "1"),
+    ]
+    assert rows(run.multi_document_terms, "term", "path", "n_documents", "pages") == [
+        ("12345678", "a.pdf", 2, "1"), ("12345678", "b.pdf", 2, "1"),
+    ]
+    assert run.summary.collect()[0].asDict() == {
+        "terms_loaded": 4, "documents_scanned": 2, "hit_pages": 2, "any_match": True, "any_multi_document_term": True,
+    }
+    with pytest.raises(ValueError):
+        run_term_search(small_pages, terms_from_list(spark, [" , "]))
+
+
 def test_sharded_dictionary_matches_single_automaton(spark, small_pages):
     from folio.operators.matching import term_hits
 
