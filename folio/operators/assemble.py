@@ -135,8 +135,11 @@ def merge_pages(pages: DataFrame, refused: DataFrame | None = None, width: int =
     keys = with_merge_group(distinct_pages(pages, ()), width).where(F.col("feature").isNotNull())
     if refused is not None:
         keys = keys.join(refused.select("dir", "feature"), ["dir", "feature"], "left_anti")
+    # A group is numbered by its output name: after refusals each name belongs to one (dir,
+    # feature), and without them pages sharing a name still form one consistently numbered
+    # document. Fewer key columns also means less to range-partition and checkpoint.
     numbered = number_within_groups(
-        keys.select("dir", "feature", "out_path", "path", "page_no"), ["dir", "feature"], ["path", "page_no"], "out_page_no"
+        keys.select("out_path", "path", "page_no"), ["out_path"], ["path", "page_no"], "out_page_no"
     )
     out = numbered.join(unique, ["path", "page_no"]) if content else numbered
     return out.select("out_path", F.col("out_page_no").cast("long"), "path", "page_no", *content)
