@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import reconcile as R
-from folio.session import scratch_dir
+from folio.session import checkpoint_dir, scratch_dir
 from folio.sinks.reports import read_csv_report, write_reports
 from folio.sources.tables import read_table
 
@@ -131,6 +131,11 @@ def run_reconciliation(
     the surplus rows per side, the one-row summary and the row counts read back from the files.
     """
     cmp = R.compare(a, b, key_col)
+    # The joined sides (one row per key on both sides, its cells as text) feed the differences
+    # report, the summary and the returned differences; they are computed once and checkpointed
+    # to the shared folder rather than recomputed from both sheets for each of them.
+    checkpoint_dir(a.sparkSession)
+    cmp = R.Comparison(cmp.columns, cmp.first_a, cmp.first_b, cmp.joined.checkpoint(eager=True))
     la, lb = labels
     only_a = R.keys_only_in(cmp.first_a, cmp.first_b, la, lb, ranked=False)
     only_b = R.keys_only_in(cmp.first_b, cmp.first_a, lb, la, ranked=False)
