@@ -100,16 +100,40 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def _join_hits(spages: DataFrame, dictionary: DataFrame) -> DataFrame:
-    # The dictionary passed the JOIN_MAX_NEEDLES count check, so it is small by construction.
+    # Only reached after the dictionary was fetched within the byte limit (and, for the automatic
+    # choice, found to hold at most JOIN_MAX_NEEDLES needles), so the broadcast side is bounded.
     return spages.join(F.broadcast(dictionary), F.col("stext").contains(F.col("needle"))).select(
         "term", "path", "page_no"
     )
 
 
+def _grouped(dictionary: DataFrame) -> DataFrame:
+    return dictionary.groupBy("needle").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+
+
+def _entry_bytes(needle: str, terms) -> int:
+    return len(needle.encode("utf-8")) + sum(len(t.encode("utf-8")) for t in terms)
+
+
 def _entries(dictionary: DataFrame) -> list[tuple[str, tuple[str, ...]]]:
-    """``(needle, spellings)`` pairs; the dictionary was measured before it is collected."""
-    grouped = dictionary.groupBy("needle").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    return sorted((r["needle"], tuple(r["terms"])) for r in grouped.collect())
+    """``(needle, spellings)`` pairs of a dictionary shard whose size was measured first."""
+    return sorted((r["needle"], tuple(r["terms"])) for r in _grouped(dictionary).collect())
+
+
+def _entries_within(dictionary: DataFrame, max_bytes: int) -> list[tuple[str, tuple[str, ...]]] | None:
+    """``(needle, spellings)`` pairs when the whole dictionary fits in ``max_bytes``, else None.
+
+    Rows are read one partition at a time and counted as they arrive; reading stops as soon as
+    the running size passes the limit, so the driver never holds more than the limit plus one
+    partition. A dictionary that fits is measured and fetched by the same job.
+    """
+    entries, size = [], 0
+    for r in _grouped(dictionary).toLocalIterator():
+        size += _entry_bytes(r["needle"], r["terms"])
+        if size > max_bytes:
+            return None
+        entries.append((r["needle"], tuple(r["terms"])))
+    return sorted(entries)
 
 
 def _automaton_hits(spages: DataFrame, entries: list) -> tuple[DataFrame, object]:
@@ -133,29 +157,28 @@ def term_hits(
     the narrow hit rows.
     """
     dictionary = dictionary.select("needle", "term").where(F.col("needle") != "").distinct()
-    stats = dictionary.agg(
-        F.count_distinct("needle").alias("n"),
-        F.sum(F.octet_length("needle") + F.octet_length("term")).alias("bytes"),
-    ).first()
-    n_needles, n_bytes = int(stats["n"]), int(stats["bytes"] or 0)
     spages = search_pages(pages, mode)
-    if n_needles == 0:
+    if method not in ("auto", "join", "automaton"):
+        raise ValueError(f"unknown matching method {method!r}")
+    entries = _entries_within(dictionary, max_dictionary_bytes)
+    if entries is not None and not entries:
         return spages.sparkSession.createDataFrame([], HITS_SCHEMA)
     if method == "auto":
-        method = "join" if n_needles <= JOIN_MAX_NEEDLES else "automaton"
+        method = "join" if entries is not None and len(entries) <= JOIN_MAX_NEEDLES else "automaton"
     if method == "join":
+        if entries is None:
+            raise ValueError("the join form broadcasts the dictionary, which exceeds max_dictionary_bytes")
         return _join_hits(spages, dictionary)
-    if method != "automaton":
-        raise ValueError(f"unknown matching method {method!r}")
     streaming = spages.isStreaming
     if not streaming:
         spages = spread(spages)
-    shards = max(1, math.ceil(n_bytes / max_dictionary_bytes))
-    if shards == 1:
-        return _automaton_hits(spages, _entries(dictionary))[0]
+    if entries is not None:
+        return _automaton_hits(spages, entries)[0]
     # Dictionary too large for one broadcast: scan once per bounded shard (all spellings of a
     # needle stay in one shard) and union the hits. A batch scan checkpoints each pass before the
     # next shard is loaded; a stream scans every shard in the same micro-batch.
+    n_bytes = dictionary.agg(F.sum(F.octet_length("needle") + F.octet_length("term")).alias("b")).first()["b"]
+    shards = max(2, math.ceil(int(n_bytes or 0) / max_dictionary_bytes))
     if not streaming:
         checkpoint_dir(spages.sparkSession)
     parts = []

@@ -171,6 +171,18 @@ def test_collisions_last_credits_only_the_last_spelling(spark, small_pages):
     assert {(p, n) for _, p, n in every} == {(p, n) for _, p, n in last}
 
 
+def test_dictionary_over_the_limit_is_sharded_never_broadcast_whole(spark, small_pages):
+    from folio.operators.matching import term_hits
+
+    d = S.dictionary(terms_from_list(spark, ["12345678, alpha, 345"]), "digits")
+    with pytest.raises(ValueError):
+        term_hits(small_pages, d, "digits", "join", max_dictionary_bytes=4)
+    auto = rows(term_hits(small_pages, d, "digits", max_dictionary_bytes=4).distinct(), "term", "path", "page_no")
+    assert auto == rows(term_hits(small_pages, d, "digits").distinct(), "term", "path", "page_no")
+    assert auto == [("12345678", "a.pdf", 1), ("12345678", "b.pdf", 1), ("345", "a.pdf", 1), ("345", "b.pdf", 1),
+                    ("alpha", "b.pdf", 1)]
+
+
 def test_whole_search_reports_batches_warnings_and_summary(spark, small_pages):
     from folio.plans.search import run_term_search
 
