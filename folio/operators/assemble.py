@@ -153,13 +153,24 @@ def feature_slice(stem_col: F.Column | str, p1: int, p2: int, emit: str) -> tupl
     return name_slice(s, p1, p2), extract_feature(s, p1, p2, "original", "digits", emit)
 
 
-def write_documents(pages: DataFrame, out_dir: str, name_col: str = "out_path", page_col: str = "out_page_no") -> None:
+def write_documents(
+    pages: DataFrame,
+    out_dir: str,
+    name_col: str = "out_path",
+    page_col: str = "out_page_no",
+    one_page_documents: bool = False,
+) -> None:
     """Store a page table of output documents at ``out_dir``, pages in order, replacing earlier output.
 
     Rows are range-partitioned on ``(name, page)`` and sorted within partitions, so each file
     holds whole runs of consecutive pages and a large document spreads over several files in
-    order instead of one task writing it all.
+    order instead of one task writing it all. With ``one_page_documents`` every row is a whole
+    document, so there is no order to keep across rows: the rows are only sorted inside each
+    task, which clusters names within each file without a shuffle of the pages.
     """
+    if one_page_documents:
+        pages.sortWithinPartitions(name_col, page_col).write.mode("overwrite").parquet(out_dir)
+        return
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
         pages.repartitionByRange(n, name_col, page_col)

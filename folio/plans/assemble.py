@@ -115,7 +115,7 @@ def run_split(pages: DataFrame, out_dir: str | None) -> SplitRun:
     """Every page as its own document, written to a separate output (never beside its input)."""
     split = A.split_documents(pages)
     if out_dir:
-        A.write_documents(split, out_dir, "out_path", "page_no")
+        A.write_documents(split, out_dir, "out_path", "page_no", one_page_documents=True)
     per_document = A.with_total(A.split_counts(split), "n_pages", "total_pages")
     return SplitRun(pages=split, per_document=per_document, out_dir=out_dir)
 
