@@ -163,40 +163,51 @@ def term_hit_counts(terms: DataFrame, hits: DataFrame) -> DataFrame:
 
 # A registration number written with dots: 2, 3 and 3 ASCII digits, no ASCII digit around it.
 DOTTED_NUMBER = r"(?<![0-9])[0-9]{2}\.[0-9]{3}\.[0-9]{3}(?![0-9])"
+# Up to this many distinct dotted numbers are broadcast to the page scan (8-byte strings, so at
+# most a few tens of MB); beyond it the numbers and page windows meet in a shuffle join.
+BROADCAST_MAX_NUMBERS = 2_000_000
 
 
-def registration_cross_references(pages: DataFrame) -> DataFrame:
+def page_number_windows(pages: DataFrame) -> DataFrame:
+    """``(path, page_no, reg_number)``: the distinct 8-digit windows of each page's digit form.
+
+    A term of eight ASCII digits occurs in a page's digit form only inside a run of eight or
+    more ASCII digits, so the windows of those runs are every 8-digit string the page holds.
+    They are deduplicated inside the page row (``array_distinct``), never by a shuffle.
+    """
+    runs = F.regexp_extract_all(normalize_search_text("text", "digits"), F.lit("[0-9]{8,}"), 0)
+    windows = F.array_distinct(
+        F.flatten(
+            F.transform(
+                runs, lambda run: F.transform(F.sequence(F.lit(1), F.char_length(run) - 7), lambda i: F.substring(run, i, 8))
+            )
+        )
+    )
+    return pages.where(F.col("text").isNotNull()).select("path", "page_no", F.explode(windows).alias("reg_number"))
+
+
+def registration_cross_references(pages: DataFrame, broadcast_max: int = BROADCAST_MAX_NUMBERS) -> DataFrame:
     """``(reg_number, n_documents, n_pages)`` for dotted numbers mentioned in several documents.
 
-    Every dotted number found anywhere becomes an 8-digit term, matched in digit mode. Because
-    a term is exactly eight ASCII digits, it occurs in a page's digit form only inside a run of
-    eight or more ASCII digits, so each page contributes the 8-digit windows of its digit runs
-    and matching is an equi-join on the number - no dictionary has to be broadcast, however many
-    numbers the corpus holds.
+    Every dotted number found anywhere becomes an 8-digit term, matched in digit mode as an
+    equi-join of the numbers with the 8-digit windows of every page (see
+    :func:`page_number_windows`). The distinct numbers are counted first: up to ``broadcast_max``
+    they are broadcast, so the windows stay where the pages are and only matches are shuffled;
+    beyond it the join is a shuffle join. Copies of a page count once (distinct counts).
     """
-    with_text = pages.where(F.col("text").isNotNull()).select("path", "page_no", "text")
     numbers = (
-        with_text.select(F.explode(F.regexp_extract_all("text", F.lit(DOTTED_NUMBER), 0)).alias("m"))
+        pages.where(F.col("text").isNotNull())
+        .select(F.explode(F.regexp_extract_all("text", F.lit(DOTTED_NUMBER), 0)).alias("m"))
         .select(F.regexp_replace("m", r"\.", "").alias("reg_number"))
         .distinct()
     )
-    runs = with_text.select(
-        "path",
-        "page_no",
-        F.explode(F.regexp_extract_all(normalize_search_text("text", "digits"), F.lit("[0-9]{8,}"), 0)).alias("run"),
-    )
-    windows = runs.select(
-        "path",
-        "page_no",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.char_length("run") - 7), lambda i: F.substring(F.col("run"), i, 8)
-            )
-        ).alias("reg_number"),
-    ).distinct()
-    hits = windows.join(numbers, "reg_number")
+    windows = page_number_windows(pages)
+    if numbers.count() <= broadcast_max:
+        hits = windows.join(F.broadcast(numbers), "reg_number")
+    else:
+        hits = windows.join(numbers, "reg_number")
     return (
         hits.groupBy("reg_number")
-        .agg(F.count_distinct("path").alias("n_documents"), F.count(F.lit(1)).alias("n_pages"))
+        .agg(F.count_distinct("path").alias("n_documents"), F.count_distinct("path", "page_no").alias("n_pages"))
         .where("n_documents >= 2")
     )

@@ -246,6 +246,11 @@ def test_registration_numbers_need_two_documents(spark):
     )
     got = rows(S.registration_cross_references(pages), "reg_number", "n_documents", "n_pages")
     assert got == [("12345678", 2, 2)]
+    # Beyond the broadcast bound the same result comes from a shuffle join.
+    assert rows(S.registration_cross_references(pages, broadcast_max=0), "reg_number", "n_documents", "n_pages") == got
+    # A page copy and a long digit run (windows overlapping the number) count once.
+    more = pages.unionByName(spark.createDataFrame([("b.pdf", 1, "12 345 678"), ("d.pdf", 2, "9912345678991234567")], PAGE_SCHEMA))
+    assert rows(S.registration_cross_references(more), "reg_number", "n_documents", "n_pages") == [("12345678", 3, 3)]
 
 
 # ---------------------------------------------------------------- names, features, merging, splitting
