@@ -116,8 +116,11 @@ def number_by_int_within_groups(
     The integer range of each group is cut into blocks of ``block`` values. A row's position is
     the number of rows of its group in earlier blocks plus its rank inside its block. The rank is
     a window over one (group, block), which holds at most ``block`` rows because the values are
-    distinct; the per-block counts are one row per non-empty block. So a group holding a third of
-    all rows is spread over many tasks, and nothing is checkpointed or sampled.
+    distinct; the per-block counts are one row per non-empty block, so the running sum over a
+    group's blocks sees at most ``(max - min) / block + 1`` narrow rows whatever the group's size
+    (under 2.1 million for 32-bit page numbers at the default block, however sparse they are).
+    So a group holding a third of all rows is spread over many tasks, and nothing is checkpointed
+    or sampled.
     """
     groups = list(group_by)
     keyed = df.withColumn("_nb_blk", F.floor(F.col(int_col) / F.lit(block)))
