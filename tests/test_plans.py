@@ -81,3 +81,26 @@ def test_page_copies_are_removed_by_hash_not_sort(spark, scratch_dir, name):
         plan = _plan(search.normalize_search_text(spark, table_dir("sf0.001")))
     assert "SortAggregate" not in plan
     assert "HashAggregate" in plan
+
+
+def test_cross_reference_windows_meet_counted_numbers_in_a_broadcast(spark):
+    plan = _plan(search.registration_cross_references(spark, table_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan
+    assert "array_distinct" in plan
+
+
+def test_layout_writes_each_folder_from_one_task(spark, scratch_dir):
+    import os
+
+    from folio.operators import layout as L
+
+    plan = spark.read.parquet(f"{table_dir('sf0.001')}/folder_plan.parquet")
+    paths = L.layout_paths(plan)
+    L.write_layout(paths, scratch_dir)
+    folders = {}
+    for base, _, files in os.walk(scratch_dir):
+        data = [f for f in files if f.endswith(".parquet")]
+        if data:
+            folders[base] = len(data)
+    assert len(folders) == paths.select("level1", "level2").distinct().count()
+    assert set(folders.values()) == {1}
