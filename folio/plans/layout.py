@@ -30,6 +30,7 @@ def folder_layout_summary(spark: SparkSession, root: str) -> DataFrame:
 @dataclass
 class LayoutRun:
     invalid: DataFrame
+    rejected: DataFrame
     paths: DataFrame
     summary: DataFrame
     out_dir: str | None
@@ -40,7 +41,13 @@ def run_layout(plan: DataFrame, out_dir: str | None) -> LayoutRun:
     paths = L.layout_paths(plan)
     if out_dir:
         L.write_layout(paths, out_dir)
-    return LayoutRun(invalid=L.invalid_rows(plan), paths=paths, summary=L.layout_summary(plan), out_dir=out_dir)
+    return LayoutRun(
+        invalid=L.invalid_rows(plan),
+        rejected=L.rejected_workbooks(plan),
+        paths=paths,
+        summary=L.layout_summary(plan),
+        out_dir=out_dir,
+    )
 
 
 def folder_plan_layout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

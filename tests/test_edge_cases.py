@@ -401,6 +401,7 @@ def test_layout_rejects_whole_workbook(spark, scratch_dir):
     assert rows(L.invalid_rows(plan), "row_pos") == [(4,), (6,), (7,), (8,)]
     paths = L.layout_paths(plan)
     assert rows(paths, "workbook", "path", "n_rows") == [("w1", "N/01", 2), ("w1", "S/02", 1)]
+    assert rows(L.rejected_workbooks(plan), "workbook", "n_invalid") == [("w2", 1), ("w3", 1), ("w4", 1), ("w5", 1)]
     summary = L.layout_summary(plan).collect()[0].asDict()
     assert summary == {
         "workbooks": 5, "rejected_workbooks": 4, "rows": 8, "invalid_rows": 4, "laid_out_rows": 3, "paths": 2,
