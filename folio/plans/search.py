@@ -70,12 +70,22 @@ def term_postings(spark: SparkSession, root: str) -> DataFrame:
     return S.term_postings(digit_hits(spark, root))
 
 
+def _hits_once(hits: DataFrame) -> DataFrame:
+    """Checkpoint narrow hit rows that feed two branches of one plan.
+
+    After optimisation the branches end in different exchanges, so Spark cannot reuse the
+    matching subtree and would scan every page twice; the checkpoint scans them once.
+    """
+    checkpoint_dir(hits.sparkSession)
+    return hits.checkpoint(eager=True)
+
+
 def terms_in_many_documents(spark: SparkSession, root: str) -> DataFrame:
-    return S.terms_in_many_documents(digit_hits(spark, root))
+    return S.terms_in_many_documents(_hits_once(digit_hits(spark, root)))
 
 
 def search_summary(spark: SparkSession, root: str) -> DataFrame:
-    return S.search_summary(load_terms(spark, root), load_pages(spark, root), digit_hits(spark, root))
+    return S.search_summary(load_terms(spark, root), load_pages(spark, root), _hits_once(digit_hits(spark, root)))
 
 
 def batch_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -109,8 +119,7 @@ def run_term_search(
     the pages three times.
     """
     require_terms(terms)
-    checkpoint_dir(pages.sparkSession)
-    hits = S.match_terms(pages, terms, mode, collisions=collisions).checkpoint(eager=True)
+    hits = _hits_once(S.match_terms(pages, terms, mode, collisions=collisions))
     return TermSearchReport(
         batches=S.print_batches(S.union_hit_pages(hits), batch_size),
         multi_document_terms=S.terms_in_many_documents(hits),
