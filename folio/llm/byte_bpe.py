@@ -9,7 +9,9 @@ by that model, and decoding maps the pieces' characters back to bytes.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -61,22 +63,28 @@ class ByteBpe:
         self._split = regex.compile(pattern)
         n = self._pieces.get_piece_size() - 1
         self._bytes = [bytes(self._pieces.id_to_piece(i).translate(_TO_BYTES), "latin-1") for i in range(n)]
-        self._whole = {token: i for i, token in enumerate(self._bytes)}
+        self._packed = {token: array("I", [i]).tobytes() for i, token in enumerate(self._bytes)}
         self.encode = ChunkEncoder(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         parts = [[p.encode("utf-8") for p in self._split.findall(chunk)] for chunk in chunks]
         # A pre-token that is itself in the vocabulary is that token, whatever the merges would give.
-        rest = list({p for some in parts for p in some if p not in self._whole})
+        rest = list({p for some in parts for p in some if p not in self._packed})
         merged = self._pieces.encode([p.decode("latin-1").translate(_TO_CHARACTERS) for p in rest], num_threads=1)
-        ids = dict(zip(rest, merged))
-        return [[i for p in some for i in ([self._whole[p]] if p in self._whole else ids[p])] for some in parts]
+        packed = self._packed | {p: array("I", ids).tobytes() for p, ids in zip(rest, merged)}
+        return [b"".join(packed[p] for p in some) for some in parts]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed little-endian unsigned 32-bit ``ids`` stand for."""
         return b"".join(map(self._bytes.__getitem__, memoryview(ids).cast("I")))
 
 
+@lru_cache(maxsize=1)
+def _byte_bpe(model: bytes, pattern: str) -> ByteBpe:
+    """The codec of a worker process, which keeps what it remembers from task to task."""
+    return ByteBpe(model, pattern)
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with a binary column ``ids``: the token ids of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -95,7 +103,7 @@ def _with_binary(docs: DataFrame, source: str, target: str, model: bytes, patter
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(model, pattern)
+        bpe = _byte_bpe(model, pattern)
         for batch in batches:
             values = (v.as_py() or b"" for v in batch.column(batch.num_columns - 1))
             made = bpe.encode(v.decode("utf-8", "replace") for v in values) if encoding else map(bpe.decode, values)

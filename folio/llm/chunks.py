@@ -1,48 +1,50 @@
 """Tokenising long texts from the remembered ids of their chunks.
 
-The byte-level vocabularies used here split a text into pre-tokens that begin with at most one
-space and never continue over a space that a visible character follows. Cutting a text before each
-such space therefore changes none of its ids, and most chunks of a corpus repeat: each is encoded
-once and its packed ids are reused.
+The byte-level vocabularies used here split a text into pre-tokens: runs of letters, of digits or
+of other signs, each with at most one space before it, and runs of white space. Cutting a text
+where two pre-tokens meet changes none of its ids, and most chunks of a corpus repeat: each is
+encoded once and its packed ids are reused.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
-
-_SPACE_BEFORE_SPACE = re.compile(r" (?=\s|$)|\0")
+#: White space that only the careful cut gets right, and a full stop or comma that may continue a run of signs.
+_RUN_OF_SPACE = re.compile(r"\s\s| \Z|\0")
+_RUN_OF_SIGNS = re.compile(r"[\W_][.,] ")
 _CUT = re.compile(r"(?= \S)")
 _CHARACTERS_AT_ONCE = 1 << 20
 
 
-def split_before_spaces(text: str) -> list[str]:
-    """``text`` cut before every space that a visible character follows."""
-    if _SPACE_BEFORE_SPACE.search(text):
+def split_between_pre_tokens(text: str) -> list[str]:
+    """``text`` cut at least before every space that a visible character follows, and only between pre-tokens."""
+    if _RUN_OF_SPACE.search(text):
         return _CUT.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+    if not _RUN_OF_SIGNS.search(text):
+        text = text.replace(". ", "\0. ").replace(", ", "\0, ")
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 class ChunkEncoder:
     """Encodes texts to packed little-endian unsigned 32-bit ids.
 
-    ``encode`` turns a list of chunks into their id sequences. About ``limit`` chunks are
+    ``encode`` turns a list of distinct chunks into the packed ids of each. About ``limit`` chunks are
     remembered; beyond it the memory is emptied and filled again, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 1_000_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The packed ids of each text, in order."""
         for some in _some_at_once(texts):
-            cut = [split_before_spaces(text) for text in some]
+            cut = [split_between_pre_tokens(text) for text in some]
             if len(self._known) > self._limit:
                 self._known.clear()
             new = list(set().union(*cut).difference(self._known))
-            self._known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self._encode(new))))
+            self._known.update(zip(new, self._encode(new)))
             yield from (b"".join(map(self._known.__getitem__, chunks)) for chunks in cut)
 
 

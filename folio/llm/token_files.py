@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from folio.session import ship_package, shuffle_partitions
 
 END_ID = 0
 BLOCK_IDS = 1 << 18
+_JOINED_CHUNKS = 2000
 _HEADER = struct.Struct("<4sQQQI")
 _MANIFEST = "part int, row long, file string, at long, bytes long, ids_before long, ids long"
 _MANIFEST_ARROW = pa.schema(
@@ -42,6 +44,33 @@ _MANIFEST_ARROW = pa.schema(
 _NO_ID = -(1 << 63)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> ChunkEncoder:
+    """The encoder of a worker process, which keeps what it remembers from task to task."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    size = tokenizer.get_vocab_size(with_added_tokens=True)
+    # A token's string has one character for each of its bytes.
+    lengths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(size)])
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk. One long text costs far less than its chunks, so those that may follow another are joined."""
+        joined = [chunk for chunk in chunks if chunk[:1] == " " and chunk[1:2].strip()]
+        alone = list(set(chunks).difference(joined))
+        encoded = tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        packed = {chunk: np.array(e.ids, "<u4").tobytes() for chunk, e in zip(alone, encoded)}
+        for at in range(0, len(joined), _JOINED_CHUNKS):
+            some = joined[at : at + _JOINED_CHUNKS]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum([len(chunk.encode("utf-8")) for chunk in some])
+            cuts = (4 * np.searchsorted(np.cumsum(lengths[ids]), ends, "right")).tolist()
+            every = ids.tobytes()
+            packed.update(zip(some, (every[a:b] for a, b in zip([0, *cuts], cuts))))
+        return [packed[chunk] for chunk in chunks]
+
+    return ChunkEncoder(encode)
+
+
 def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
     """``(part, row, doc_id, ids)`` in ascending ``doc_id`` order over the parts and their rows.
 
@@ -51,9 +80,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Dat
     width = _id_type(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        encode = ChunkEncoder(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+        encode = _encoder(tokenizer_json)
         end = np.array([end_id], width).tobytes()
         for batch in batches:
             packed = encode((t.as_py() or b"").decode("utf-8", "replace") for t in batch.column(3))
