@@ -172,6 +172,8 @@ class CaptureReader:
     def find(self, key: str, page_id: int | None) -> dict | None:
         """The capture with this key and id, or None. Asked again at once, the next one alike."""
         place = _place(key, page_id)
+        if not self._archives:
+            return None
         if place == self._last:
             return self._next(place)
         self._last = place
