@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from folio.llm.chunks import ChunkEncoder
+from folio.llm.chunks import ChunkEncoder, in_small_batches
 from folio.session import ship_package
 
 #: How the vocabulary's texts are split before merging; a run of letters, digits or signs takes one space before it.
@@ -104,7 +104,7 @@ def _with_binary(docs: DataFrame, source: str, target: str, model: bytes, patter
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _byte_bpe(model, pattern)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             values = (v.as_py() or b"" for v in batch.column(batch.num_columns - 1))
             made = bpe.encode(v.decode("utf-8", "replace") for v in values) if encoding else map(bpe.decode, values)
             arrays = [*batch.columns[:-1], pa.array(list(made), pa.binary())]

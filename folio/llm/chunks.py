@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+
 #: White space that only the careful cut gets right, and a full stop or comma that may continue a run of signs.
 _RUN_OF_SPACE = re.compile(r"\s\s| \Z|\0")
 _RUN_OF_SIGNS = re.compile(r"[\W_][.,] ")
@@ -34,7 +36,7 @@ class ChunkEncoder:
     remembered; beyond it the memory is emptied and filled again, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 500_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -59,3 +61,10 @@ def _some_at_once(texts: Iterable[str]) -> Iterator[list[str]]:
             held, size = [], 0
     if held:
         yield held
+
+
+def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds what a worker holds besides its input."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

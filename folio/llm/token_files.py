@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from folio.llm import rans
-from folio.llm.chunks import ChunkEncoder
+from folio.llm.chunks import ChunkEncoder, in_small_batches
 from folio.session import ship_package, shuffle_partitions
 
 END_ID = 0
@@ -82,7 +82,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer_json)
         end = np.array([end_id], width).tobytes()
-        for batch in batches:
+        for batch in in_small_batches(batches):
             packed = encode((t.as_py() or b"").decode("utf-8", "replace") for t in batch.column(3))
             ids = [np.frombuffer(p, "<u4").astype(width).tobytes() + end for p in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], ["part", "row", "doc_id", "ids"])
