@@ -10,7 +10,9 @@ lands whole in one task. Page payloads are never collected into a list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.paths import extract_feature, merge_feature, merge_out_path, name_slice, parent_dir, stem
@@ -50,19 +52,37 @@ def with_total(df: DataFrame, value: str, name: str) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
 
 
-def with_merge_group(df: DataFrame, width: int = 4) -> DataFrame:
+@dataclass(frozen=True)
+class NameSlice:
+    """The part of a file's stem that groups documents: characters ``first..last``, counted from 1.
+
+    They are counted on the stem as it is or, with ``count_on`` ``digits``, ``letters`` or
+    ``alnum``, on what is left of it after that filter. ``emit`` filters the slice itself.
+    """
+
+    first: int
+    last: int
+    count_on: str | None = None
+    emit: str = "all"
+
+    def of(self, stem_col: str) -> Column:
+        index_on = "filtered" if self.count_on else "original"
+        return extract_feature(stem_col, self.first, self.last, index_on, self.count_on or "digits", self.emit)
+
+
+def with_merge_group(df: DataFrame, width: int | NameSlice = 4) -> DataFrame:
     """Add ``dir``, ``stem``, ``feature`` and ``out_path`` to rows that have a ``path``.
 
-    The feature is the first ``width`` decimal digits of the stem (null when it has fewer), the
-    group is ``(dir, feature)`` and the group writes ``dir/<sanitised feature>.pdf``. All four
+    The feature is the first ``width`` decimal digits of the stem or the slice given instead (null
+    when the stem is too short), the group is ``(dir, feature)`` and the group writes ``dir/<sanitised feature>.pdf``. All four
     are functions of the path alone, so page rows get them without a join to a document table.
     """
     out = df.withColumn("dir", parent_dir("path")).withColumn("stem", stem("path"))
-    out = out.withColumn("feature", merge_feature("stem", width))
+    out = out.withColumn("feature", width.of("stem") if isinstance(width, NameSlice) else merge_feature("stem", width))
     return out.withColumn("out_path", F.when(F.col("feature").isNotNull(), merge_out_path("dir", "feature")))
 
 
-def merge_groups(docs: DataFrame, width: int = 4) -> DataFrame:
+def merge_groups(docs: DataFrame, width: int | NameSlice = 4) -> DataFrame:
     """``(path, dir, stem, feature, out_path)`` per document; ``feature`` null when it has none."""
     return with_merge_group(docs.select("path"), width)
 
@@ -74,7 +94,7 @@ def flag_collisions(groups: DataFrame) -> DataFrame:
     return g.join(shared, "out_path").select("dir", "feature", "out_path", (F.col("_n") > 1).alias("collision"))
 
 
-def plan_merge(pages: DataFrame, width: int = 4) -> DataFrame:
+def plan_merge(pages: DataFrame, width: int | NameSlice = 4) -> DataFrame:
     """``(dir, feature, out_path, n_members, n_pages, collision)`` per merge group."""
     groups = merge_groups(documents(pages), width)
     sizes = (
@@ -120,10 +140,23 @@ def merge_summary(groups: DataFrame, failed_paths: DataFrame | None = None) -> D
     return planned.unionByName(skipped)
 
 
-def merge_pages(pages: DataFrame, refused: DataFrame | None = None, width: int = 4) -> DataFrame:
+def last_number(path: str = "path") -> Column:
+    """Orders documents by the last run of digits 0-9 in their stem as a number of any size; null without one."""
+    digits = F.regexp_extract(stem(path), "([0-9]+)[^0-9]*$", 1)
+    value = F.regexp_replace(digits, "^0+", "")
+    return F.when(digits != "", F.struct(F.length(value).alias("length"), value.alias("digits")))
+
+
+def merge_pages(
+    pages: DataFrame,
+    refused: DataFrame | None = None,
+    width: int | NameSlice = 4,
+    order_by: Column | None = None,
+) -> DataFrame:
     """``(out_path, out_page_no, path, page_no, *content)``: pages renumbered inside each output document.
 
-    Members follow each other in path order (binary) and keep their page order, so a page's
+    Members follow each other by ``order_by``, an expression on ``path`` (nulls first), and then in
+    path order (binary), and keep their page order, so a page's
     output number is its position in its group ordered by ``(path, page_no)``: the pages of
     earlier members plus its position in its own member. Groups listed in ``refused`` (``dir,
     feature``) give no rows. Only the narrow keys are numbered; page content joins back on
@@ -138,9 +171,9 @@ def merge_pages(pages: DataFrame, refused: DataFrame | None = None, width: int =
     # A group is numbered by its output name: after refusals each name belongs to one (dir,
     # feature), and without them pages sharing a name still form one consistently numbered
     # document. Fewer key columns also means less to range-partition and checkpoint.
-    numbered = number_within_groups(
-        keys.select("out_path", "path", "page_no"), ["out_path"], ["path", "page_no"], "out_page_no"
-    )
+    keys = keys.select("out_path", "path", "page_no", *([order_by.alias("_order")] if order_by is not None else []))
+    order = [c for c in keys.columns if c == "_order"]
+    numbered = number_within_groups(keys, ["out_path"], [*order, "path", "page_no"], "out_page_no")
     out = numbered.join(unique, ["path", "page_no"]) if content else numbered
     return out.select("out_path", F.col("out_page_no").cast("long"), "path", "page_no", *content)
 

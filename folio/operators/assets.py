@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from folio.operators.assemble import with_merge_group
-from folio.session import ship_package
+from folio.session import checkpoint_dir, ship_package
 
-# Kinds every merge drops: interactive objects that point into the source document.
+# Kinds that a scrub drops at both levels and compaction at the full one: interactive objects that point into the source document.
 ALWAYS_DROPPED = ("link", "annotation", "widget")
 # Kinds the full level also drops: document-level extras.
 FULL_ALSO_DROPPED = ("metadata", "thumbnail", "embedded_file")
@@ -53,9 +53,8 @@ def compact(assets: DataFrame, level: str = "light", width: int = 4) -> DataFram
     """``(asset_id, out_path, kind, canonical_id)`` of the objects a merge keeps at ``level``.
 
     ``none`` keeps every grouped object as its own canonical copy. ``light`` drops unreferenced
-    objects and shares identical objects except images and fonts. ``full`` also drops the
-    document-level kinds and shares every remaining kind. Links, annotations and widgets go at
-    ``light`` and ``full``.
+    objects and shares identical objects except images and fonts. ``full`` also drops links,
+    annotations, widgets and the document-level kinds, and shares every remaining kind.
     """
     g = grouped_assets(assets, width)
     if level == "none":
@@ -63,10 +62,12 @@ def compact(assets: DataFrame, level: str = "light", width: int = 4) -> DataFram
     if level not in ("light", "full"):
         raise ValueError(f"unknown compaction level {level!r}")
     kept = g.where(F.coalesce(F.col("referenced"), F.lit(False)))
-    kept = kept.where(~F.col("kind").isin(*ALWAYS_DROPPED))
     if level == "full":
-        kept = kept.where(~F.col("kind").isin(*FULL_ALSO_DROPPED))
+        kept = kept.where(~F.col("kind").isin(*ALWAYS_DROPPED, *FULL_ALSO_DROPPED))
+    # Both sides of the join below read these narrow rows, so payloads are read and hashed once.
     keyed = kept.select("asset_id", "dir", "feature", "out_path", "kind", content_key(F.col("payload")).alias("_ck"))
+    checkpoint_dir(assets.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     shareable = ~F.col("kind").isin(*BINARY_KINDS) if level == "light" else F.lit(True)
     canon = keyed.where(shareable).groupBy("dir", "feature", "kind", "_ck").agg(F.min("asset_id").alias("_canonical"))
     # An equi-join on the content key; a key repeated by very many objects is split by adaptive

@@ -124,11 +124,9 @@ def classify_renames(looked_up: DataFrame, listing: DataFrame) -> DataFrame:
     mapped = F.col("target").isNotNull()
     correct = F.col("name") == F.concat("label", F.lit(".pdf"))
     considered = looked_up.where(mapped & ~correct)
-    existing = listing.select(F.col("path").alias("target")).distinct()
-    exists = considered.join(existing, "target", "left_semi").select("path", F.lit(True).alias("_exists"))
-    flagged = considered.join(exists, "path", "left").withColumn("_exists", F.coalesce("_exists", F.lit(False)))
-    first_taker = flagged.where(~F.col("_exists")).groupBy("target").agg(F.min("path").alias("_first"))
-    reasons = flagged.join(first_taker, "target", "left").select(
+    wanted = considered.groupBy("target").agg(F.min("path").alias("_first"))
+    listed = listing.select(F.col("path").alias("target")).distinct().withColumn("_exists", F.lit(True))
+    reasons = considered.join(wanted.join(listed, "target", "left"), "target").select(
         "path",
         F.when(F.col("_exists"), F.lit("exists"))
         .when(F.col("path") != F.col("_first"), F.lit("taken"))

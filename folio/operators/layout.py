@@ -87,10 +87,10 @@ def layout_summary(plan: DataFrame) -> DataFrame:
 
 
 def write_layout(paths: DataFrame, out_dir: str) -> None:
-    """Lay the paths out under ``out_dir`` partitioned by ``level1`` and ``level2``.
+    """Lay the paths out under ``out_dir`` partitioned by ``level1``, ``level2`` and ``workbook``.
 
-    Dynamic partition overwrite replaces only the folders being written, so running the job
-    again, or for another batch of workbooks, is safe.
+    Dynamic partition overwrite replaces only what is being written, so running the job again
+    changes nothing, and another workbook that shares a folder keeps its rows there.
 
     The cost of this write is one file per folder, whatever the rows weigh, so the folders are
     hashed over a fixed number of tasks (each folder in exactly one task, hence one file). A
@@ -99,9 +99,9 @@ def write_layout(paths: DataFrame, out_dir: str) -> None:
     """
     n = shuffle_partitions(paths.sparkSession)
     (
-        paths.repartition(n, "level1", "level2")
+        paths.repartition(n, "level1", "level2", "workbook")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("level1", "level2")
+        .partitionBy("level1", "level2", "workbook")
         .parquet(out_dir)
     )

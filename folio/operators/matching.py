@@ -162,12 +162,11 @@ def term_hits(
         raise ValueError(f"unknown matching method {method!r}")
     entries = _entries_within(dictionary, max_dictionary_bytes)
     if entries is not None and not entries:
-        return spages.sparkSession.createDataFrame([], HITS_SCHEMA)
+        # Made from the pages, so that a stream of pages gives a stream.
+        return spages.where("false").select(F.lit("").alias("term"), "path", "page_no")
     if method == "auto":
         method = "join" if entries is not None and len(entries) <= JOIN_MAX_NEEDLES else "automaton"
-    if method == "join":
-        if entries is None:
-            raise ValueError("the join form broadcasts the dictionary, which exceeds max_dictionary_bytes")
+    if method == "join" and entries is not None:  # a dictionary too large to broadcast is scanned in shards
         return _join_hits(spages, dictionary)
     streaming = spages.isStreaming
     if not streaming:

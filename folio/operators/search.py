@@ -6,12 +6,13 @@ Pages are ``(path, page_no, text)``; a page stored twice counts once. Terms are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import normalize_search_text
 from folio.operators.matching import term_hits
 from folio.operators.numbering import number_by_int_within_groups, number_rows
+from folio.operators.pages import distinct_pages
 
 BATCH_SIZE = 20
 
@@ -115,6 +116,20 @@ def print_batches(hit_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
+def hit_documents(pages: DataFrame, hit_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """``(batch_id, out_page_no, path, page_no, text)``: each print batch as a document of its hit pages, in order.
+
+    Batches are numbered as in :func:`print_batches`. Only the narrow keys are numbered; the text
+    joins them once, on the page.
+    """
+    batched = batch_pages(hit_pages, size)
+    ids = number_rows(batched.select("path", "batch_no").distinct(), ["path", "batch_no"], "batch_id")
+    inside = Window.partitionBy("path", "batch_no").orderBy("page_no")  # at most `size` rows
+    placed = batched.withColumn("out_page_no", F.row_number().over(inside)).join(ids, ["path", "batch_no"])
+    texts = distinct_pages(pages.select("path", "page_no", "text"))
+    return texts.join(placed, ["path", "page_no"]).select("batch_id", "out_page_no", "path", "page_no", "text")
+
+
 def search_summary(terms: DataFrame, pages: DataFrame, hits: DataFrame) -> DataFrame:
     """One row: terms loaded, documents scanned, hit pages and the two run flags.
 

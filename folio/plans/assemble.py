@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.text import filter_chars as reduce_chars
 from folio.functions.text import sanitize_name as safe_name
 from folio.operators import assemble as A
 from folio.session import scratch_dir
+from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
 
 FEATURE_WIDTH = 4
@@ -78,22 +79,30 @@ class MergeRun:
     out_dir: str | None
 
 
-def run_merge(pages: DataFrame, out_dir: str | None, failed_paths: DataFrame | None = None) -> MergeRun:
-    """The whole merge of a page table by name feature.
+def run_merge(
+    pages: DataFrame,
+    out_dir: str | None,
+    failed_paths: DataFrame | None = None,
+    part: int | A.NameSlice = FEATURE_WIDTH,
+    order_by: Column | None = None,
+) -> MergeRun:
+    """The whole merge of a page table by ``part`` of the documents' names, members ordered by ``order_by``.
 
     Documents without a feature are skipped; groups whose output name is shared by another
     feature are refused; groups with a member in ``failed_paths`` fail alone. The pages of the
-    remaining groups are renumbered and, when ``out_dir`` is given, written there in order.
+    remaining groups are renumbered and, when ``out_dir`` is given, written there in order, with
+    the report ``groups``: skipped documents, and the size and status of each planned group.
     """
     docs = pages.select("path")
     if failed_paths is not None:
         docs = docs.unionByName(failed_paths.select("path"))
-    groups = A.merge_groups(docs.distinct(), FEATURE_WIDTH)
+    groups = A.merge_groups(docs.distinct(), part)
     summary = A.merge_summary(groups, failed_paths)
     refused = summary.where(F.col("status").isin("collision", "failed")).select("dir", "feature")
-    merged = A.merge_pages(pages, refused, FEATURE_WIDTH)
+    merged = A.merge_pages(pages, refused, part, order_by)
     if out_dir:
         A.write_documents(merged, out_dir)
+        write_run_reports({"groups": summary}, out_dir)
     return MergeRun(groups=groups, summary=summary, pages=merged, out_dir=out_dir)
 
 
@@ -104,6 +113,16 @@ def merge_documents_by_feature(spark: SparkSession, root: str, out_dir: str | No
     return spark.read.parquet(out).select("out_path", "out_page_no", "path", "page_no")
 
 
+def merge_by_name_slice(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """``(out_path, out_page_no, path, page_no)``: each folder's documents merged by characters 5 to 7 of their names.
+
+    Members follow each other by the last number in their names, so page 101 precedes page 1000.
+    """
+    out = out_dir or scratch_dir(spark, "merged-by-slice")
+    run_merge(load_pages(spark, root), out, part=A.NameSlice(5, 7), order_by=A.last_number())
+    return spark.read.parquet(out).select("out_path", "out_page_no", "path", "page_no")
+
+
 @dataclass
 class SplitRun:
     pages: DataFrame
@@ -116,7 +135,10 @@ def run_split(pages: DataFrame, out_dir: str | None) -> SplitRun:
     split = A.split_documents(pages)
     if out_dir:
         A.write_documents(split, out_dir, "out_path", "page_no", one_page_documents=True)
+        split = pages.sparkSession.read.schema(split.schema).parquet(out_dir)
     per_document = A.with_total(A.split_counts(split), "n_pages", "total_pages")
+    if out_dir:
+        write_run_reports({"pages": per_document}, out_dir)
     return SplitRun(pages=split, per_document=per_document, out_dir=out_dir)
 
 

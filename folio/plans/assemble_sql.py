@@ -86,3 +86,20 @@ WHERE NOT c.collision"""
 SPLIT_DOCUMENTS_BY_PAGE_SQL = f"""
 SELECT printf('%s/%s - p%03d.pdf', {_DIR}, {_STEM}, page_no) AS out_path, path, page_no, text
 FROM (SELECT DISTINCT path, page_no, text FROM doc_pages)"""
+
+MERGE_BY_NAME_SLICE_SQL = (
+    "WITH "
+    + DOCS_CTE
+    + """,
+named AS (
+  SELECT path, stem, dir, stem[5:7] AS feature,
+         dir || '/' || regexp_replace(stem[5:7], '[^\\p{L}\\p{N}_-]', '_', 'g') || '.pdf' AS out_path,
+         try_cast(nullif(regexp_extract(stem, '([0-9]+)[^0-9]*$', 1), '') AS HUGEINT) AS number
+  FROM docs WHERE length(stem) >= 7
+),
+refused AS (SELECT out_path FROM named GROUP BY out_path HAVING count(DISTINCT feature) > 1)
+SELECT out_path, row_number() OVER (PARTITION BY out_path ORDER BY number NULLS FIRST, path, page_no)::BIGINT AS out_page_no,
+       path, page_no
+FROM (SELECT DISTINCT path, page_no FROM doc_pages) JOIN named USING (path)
+WHERE out_path NOT IN (SELECT out_path FROM refused)"""
+)

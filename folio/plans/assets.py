@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import assets as X
-from folio.session import scratch_dir
+from folio.operators.assemble import with_merge_group
+from folio.session import checkpoint_dir, scratch_dir
+from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
 
 
@@ -39,10 +41,17 @@ def recompress_candidates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def recompress_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Every object with its recompression outcome under the default DEFLATE codec."""
-    out = X.recompress(load_assets(spark, root))
-    return out.select("asset_id", "path", "kind", "old_length", "new_length", "encoding", "status")
+def recompress_assets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every object with its recompression outcome under the default DEFLATE codec.
+
+    The objects are written to ``out_dir``, with the replacements of each merge group as the
+    report ``replacements``; objects of documents without a group are counted together.
+    """
+    out = out_dir or scratch_dir(spark, "recompressed-assets")
+    X.recompress(with_merge_group(load_assets(spark, root))).write.mode("overwrite").parquet(out)
+    done = spark.read.parquet(out)
+    write_run_reports({"replacements": X.replacements_per_group(done)}, out)
+    return done.select("asset_id", "path", "kind", "old_length", "new_length", "encoding", "status")
 
 
 @dataclass
@@ -62,20 +71,26 @@ def run_asset_shrink(
 ) -> ShrinkRun:
     """Full-level compaction, then recompression of canonical images of at least ``min_bytes``.
 
-    The compacted table (one row per kept object, payload of its canonical copy recompressed
-    when that made it smaller) is written to ``out_dir``, replacing earlier output.
+    Written to ``out_dir``, replacing earlier output: ``kept``, one row per kept object, and
+    ``recompressed``, the canonical images that were tried, with the smaller bytes where there
+    are any. Replacements per group are the report ``replacements``. Only images at or above the
+    gate are joined with their payloads.
     """
-    kept = X.compact(assets, "full")
+    checkpoint_dir(assets.sparkSession)
+    kept = X.compact(assets, "full").checkpoint(eager=True)
     canonical = (
         kept.where(F.col("asset_id") == F.col("canonical_id"))
         .select("asset_id", "out_path")
-        .join(assets.select("asset_id", "kind", "payload"), "asset_id")
+        .join(X.recompress_candidates(assets, min_bytes).select("asset_id", "kind", "payload"), "asset_id")
     )
     recompressed = X.recompress(canonical, codec, encoding, min_bytes)
-    per_group = X.replacements_per_group(recompressed)
     if out_dir:
-        recompressed.write.mode("overwrite").parquet(f"{out_dir}/canonical")
+        recompressed.write.mode("overwrite").parquet(f"{out_dir}/recompressed")
+        recompressed = assets.sparkSession.read.schema(recompressed.schema).parquet(f"{out_dir}/recompressed")
         kept.write.mode("overwrite").parquet(f"{out_dir}/kept")
+    per_group = X.replacements_per_group(recompressed)
+    if out_dir:
+        write_run_reports({"replacements": per_group}, out_dir)
     return ShrinkRun(kept=kept, recompressed=recompressed, per_group=per_group, out_dir=out_dir)
 
 

@@ -29,7 +29,7 @@ SELECT asset_id, out_path, kind,
 FROM kept"""
 
 
-COMPACT_ASSETS_SQL = _compact("'link', 'annotation', 'widget'", "'image', 'font'")
+COMPACT_ASSETS_SQL = _compact("''", "'image', 'font'")
 
 MERGE_ASSET_SHRINK_SQL = (
     "SELECT out_path, asset_id, kind, canonical_id FROM ("

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import catalog as C
-from folio.session import scratch_dir
+from folio.session import checkpoint_dir, scratch_dir
+from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
 
 INBOX_ROOT = "/srv/inbox"
@@ -92,13 +93,17 @@ class RenameRun:
 def run_renames(listing: DataFrame, name_map: DataFrame, out_dir: str) -> RenameRun:
     """The whole relabelling: validate the code table, classify, write the new listing, count.
 
-    The relabelled listing is written as Parquet to ``out_dir``, replacing earlier output; the
+    The relabelled listing is written as Parquet to ``out_dir``, replacing earlier output, with the counters as the report ``summary``; the
     input listing is never modified.
     """
     C.require_unique_codes(name_map)
     plan = C.classify_renames(C.lookup_names(C.numeric_candidates(listing), name_map), listing)
+    checkpoint_dir(listing.sparkSession)
+    plan = plan.checkpoint(eager=True)  # the listing, the counters and the caller all read it
     C.apply_renames(listing, plan).write.mode("overwrite").parquet(out_dir)
-    return RenameRun(plan=plan, listing_dir=out_dir, summary=C.rename_summary(plan))
+    summary = C.rename_summary(plan)
+    write_run_reports({"summary": summary}, out_dir)
+    return RenameRun(plan=plan, listing_dir=out_dir, summary=summary)
 
 
 def rename_catalog_by_lookup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from folio.operators import assemble as A
 from folio.operators import catalog as C
 from folio.plans.assemble import run_merge, run_split
 from folio.plans.search import run_term_search
-from folio.session import scratch_dir
+from folio.session import checkpoint_dir, scratch_dir
 from folio.sources import inbox as I
 from folio.sources.tables import read_table
 from folio.sources.terms import terms_from_lines
@@ -69,11 +69,24 @@ def inbox_merge_by_feature(
     """
     out = out_dir or scratch_dir(spark, "inbox-merge")
     files = load_files(spark, root).where(C.in_batch_folder(F.col("path"), inbox_root))
-    failed = I.quarantine(files).select("path")
+    checkpoint_dir(spark)
+    failed = I.quarantine(files).select("path").checkpoint(eager=True)  # read by several steps, found in one pass
     run_merge(I.decoded_ok(I.decode_pages(files)).select("path", "page_no", "text"), out, failed)
     return spark.read.parquet(out).select("out_path", "out_page_no", "path", "page_no")
 
 
+def merge_summary_failed_groups(spark: SparkSession, root: str) -> DataFrame:
+    """``(dir, feature, n_documents, n_failed, status)`` of each merge group of the case files.
+
+    An empty or undecodable member fails its whole group, and only that group.
+    """
+    files = I.pdf_files(read_table(spark, root, "case_files"))
+    members = A.with_merge_group(files.select("path", I.decode_status(F.col("content")).alias("_read")))
+    groups = members.where("feature is not null").groupBy("dir", "feature")
+    counted = groups.agg(F.count(F.lit(1)).alias("n_documents"), F.count_if(F.col("_read") != "ok").alias("n_failed"))
+    return counted.withColumn("status", F.when(F.col("n_failed") > 0, "failed").otherwise("ok"))
+
+
 def inbox_term_search(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Numbered print batches of digit-mode hits over freshly decoded inbox files.
 
@@ -83,4 +96,5 @@ def inbox_term_search(spark: SparkSession, root: str, out_dir: str | None = None
     files = I.pdf_files(load_files(spark, root))
     I.quarantine(files).write.mode("overwrite").parquet(f"{out}/quarantine")
     terms = terms_from_lines(read_table(spark, root, "search_terms"))
-    return run_term_search(I.decoded_ok(I.decode_pages(files)).select("path", "page_no", "text"), terms).batches
+    pages = I.decoded_ok(I.decode_pages(files)).select("path", "page_no", "text")
+    return run_term_search(pages, terms, out_dir=out).batches

@@ -75,3 +75,13 @@ SELECT (row_number() OVER (ORDER BY path, batch_no))::BIGINT AS batch_id, path,
        count(*)::BIGINT AS n_pages, string_agg(page_no::VARCHAR, ', ' ORDER BY page_no) AS pages
 FROM ranked GROUP BY path, batch_no"""
 )
+
+MERGE_SUMMARY_FAILED_GROUPS_SQL = f"""
+WITH files AS (
+  SELECT {_DIR} AS dir, regexp_replace({_STEM}, '\\P{{Nd}}', '', 'g') AS base,
+         octet_length(content) = 0 OR try(decode(content)) IS NULL AS bad
+  FROM case_files WHERE lower(path) LIKE '%.pdf'
+)
+SELECT dir, base[1:4] AS feature, count(*)::BIGINT AS n_documents, count_if(bad)::BIGINT AS n_failed,
+       CASE WHEN bool_or(bad) THEN 'failed' ELSE 'ok' END AS status
+FROM files WHERE length(base) >= 4 GROUP BY ALL"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import layout as L
 from folio.session import scratch_dir
+from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
 
 
@@ -39,15 +40,11 @@ class LayoutRun:
 def run_layout(plan: DataFrame, out_dir: str | None) -> LayoutRun:
     """Validate every workbook and lay out the paths of the valid ones under ``out_dir``."""
     paths = L.layout_paths(plan)
+    rejected, summary = L.rejected_workbooks(plan), L.layout_summary(plan)
     if out_dir:
         L.write_layout(paths, out_dir)
-    return LayoutRun(
-        invalid=L.invalid_rows(plan),
-        rejected=L.rejected_workbooks(plan),
-        paths=paths,
-        summary=L.layout_summary(plan),
-        out_dir=out_dir,
-    )
+        write_run_reports({"rejected_workbooks": rejected, "summary": summary}, out_dir)
+    return LayoutRun(invalid=L.invalid_rows(plan), rejected=rejected, paths=paths, summary=summary, out_dir=out_dir)
 
 
 def folder_plan_layout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import reconcile as R
 from folio.session import checkpoint_dir, scratch_dir
-from folio.sinks.reports import read_csv_report, write_reports
+from folio.sinks.reports import read_csv_report, write_reports, write_run_reports
 from folio.sources.tables import read_table
 
 KEY_COL = "id_estab"
@@ -152,8 +152,10 @@ def run_reconciliation(
         c = read_csv_report(spark, path, REPORT_COLUMNS[name]).agg(F.count(F.lit(1)).alias("n_rows"))
         c = c.select(F.lit(name).alias("report"), "n_rows")
         counts = c if counts is None else counts.unionByName(c)
+    surplus = R.surplus_by_side(a, b, key_col, labels)
+    write_run_reports({"surplus": surplus, "counts": counts}, out_dir)
     return Reconciliation(
-        surplus=R.surplus_by_side(a, b, key_col, labels),
+        surplus=surplus,
         only_a=only_a,
         only_b=only_b,
         differences=diffs,

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.functions.text import normalize_search_text as search_form
 from folio.operators import search as S
+from folio.operators.assemble import write_documents
 from folio.operators.pages import distinct_pages
-from folio.session import checkpoint_dir
+from folio.session import checkpoint_dir, scratch_dir
+from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
 from folio.sources.terms import require_terms, terms_from_lines
 
@@ -89,7 +91,7 @@ def search_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_pages(spark: SparkSession, root: str) -> DataFrame:
-    return S.batch_ranges(S.union_hit_pages(digit_hits(spark, root)))
+    return S.batch_ranges(_hits_once(S.union_hit_pages(digit_hits(spark, root))))
 
 
 def term_hit_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -110,27 +112,49 @@ class TermSearchReport:
 
 
 def run_term_search(
-    pages: DataFrame, terms: DataFrame, mode: str = "digits", collisions: str = "all", batch_size: int = S.BATCH_SIZE
+    pages: DataFrame,
+    terms: DataFrame,
+    mode: str = "digits",
+    collisions: str = "all",
+    batch_size: int = S.BATCH_SIZE,
+    out_dir: str | None = None,
 ) -> TermSearchReport:
     """The whole search: fail on an empty term list, match, batch, warn and summarise.
 
     Hits (narrow ``term, path, page_no`` rows) are checkpointed once to the shared checkpoint
     folder, so batches, warnings and summary all read the same matched rows instead of scanning
-    the pages three times.
+    the pages three times. With ``out_dir`` the warnings and the summary are written there as
+    the reports ``multi_document_terms`` and ``summary``.
     """
     require_terms(terms)
     hits = _hits_once(S.match_terms(pages, terms, mode, collisions=collisions))
-    return TermSearchReport(
+    report = TermSearchReport(
         batches=S.print_batches(S.union_hit_pages(hits), batch_size),
         multi_document_terms=S.terms_in_many_documents(hits),
         summary=S.search_summary(terms, pages, hits),
     )
+    if out_dir:
+        write_run_reports({"multi_document_terms": report.multi_document_terms, "summary": report.summary}, out_dir)
+    return report
 
 
-def term_search_print_batches(spark: SparkSession, root: str) -> DataFrame:
+def print_hit_documents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """``(batch_id, out_page_no, path, page_no, text)``: the documents to print, one for each batch of 20 hit pages.
+
+    They are written to ``out_dir``, pages in order, replacing earlier output.
+    """
+    out = out_dir or scratch_dir(spark, "hit-documents")
+    hit_pages = _hits_once(S.union_hit_pages(digit_hits(spark, root)))
+    write_documents(S.hit_documents(load_pages(spark, root), hit_pages), out, "batch_id", "out_page_no")
+    return spark.read.parquet(out).select("batch_id", "out_page_no", "path", "page_no", "text")
+
+
+def term_search_print_batches(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Numbered print batches of 20 hit pages, digit mode, over the whole page table.
 
+    Terms found in several documents and the run's summary are reported under ``out_dir``.
     The term list is checked for emptiness once, inside :func:`run_term_search`.
     """
     terms = terms_from_lines(read_table(spark, root, "search_terms"))
-    return run_term_search(load_pages(spark, root), terms).batches
+    out = out_dir or scratch_dir(spark, "term-search")
+    return run_term_search(load_pages(spark, root), terms, out_dir=out).batches

@@ -150,3 +150,13 @@ hits AS (
 SELECT reg_number, count(DISTINCT path)::BIGINT AS n_documents, count(*)::BIGINT AS n_pages
 FROM hits GROUP BY reg_number HAVING count(DISTINCT path) >= 2"""
 )
+
+PRINT_HIT_DOCUMENTS_SQL = (
+    DIGIT_HITS
+    + """,
+hp AS (SELECT DISTINCT path, page_no FROM hits),
+placed AS (SELECT path, page_no, row_number() OVER (PARTITION BY path ORDER BY page_no) - 1 AS place FROM hp)
+SELECT (dense_rank() OVER (ORDER BY path, place // 20))::BIGINT AS batch_id, (place % 20 + 1)::INTEGER AS out_page_no,
+       path, page_no, text
+FROM placed JOIN pages USING (path, page_no)"""
+)

@@ -48,3 +48,18 @@ def write_reports(reports: Mapping[str, DataFrame], out_dir: str) -> dict[str, s
         write_csv_report(df, path)
         written[name] = path
     return written
+
+
+def write_run_reports(reports: Mapping[str, DataFrame], out_dir: str) -> None:
+    """Store what a job has to report beside its output, one Parquet table each, replacing earlier ones.
+
+    They lie under ``out_dir/_reports``, which Spark leaves out when it reads ``out_dir`` itself.
+    Write them after the output, since replacing that replaces the whole folder.
+    """
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_reports/{name}")
+
+
+def read_run_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A report of :func:`write_run_reports`."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/_reports/{name}")

@@ -156,4 +156,5 @@ def ingest(files: DataFrame, out_dir: str) -> DataFrame:
         todo = todo.join(done.select("path", "modification_time").distinct(), ["path", "modification_time"], "left_anti")
     added = decode_pages(todo, keep=("modification_time",))
     added.write.mode("append").partitionBy("status").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    # Named columns, so that an inbox without a document gives an empty table.
+    return spark.read.schema(added.schema).parquet(out_dir)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from folio.operators.rotation import is_valid_turn
+from folio.sources.tables import read_written
 
+UPDATES_SCHEMA = "path string, n_corrections long, delta long, last_reviewed_at timestamp, batch_id int"
 LOG_SCHEMA = "fix_id long, path string, degrees int, reviewed_at timestamp, reviewer string"
 
 
@@ -81,7 +83,7 @@ def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
     A partial aggregate per path picks the row of the highest batch id.
     """
-    updates = spark.read.parquet(f"{out_dir}/updates")
+    updates = read_written(spark, f"{out_dir}/updates", UPDATES_SCHEMA)
     latest = updates.groupBy("path").agg(
         F.max_by(F.struct("n_corrections", "delta", "last_reviewed_at"), "batch_id").alias("s")
     )

@@ -175,8 +175,8 @@ def test_dictionary_over_the_limit_is_sharded_never_broadcast_whole(spark, small
     from folio.operators.matching import term_hits
 
     d = S.dictionary(terms_from_list(spark, ["12345678, alpha, 345"]), "digits")
-    with pytest.raises(ValueError):
-        term_hits(small_pages, d, "digits", "join", max_dictionary_bytes=4)
+    joined = term_hits(small_pages, d, "digits", "join", max_dictionary_bytes=4).distinct()
+    assert rows(joined, "term", "path", "page_no") == rows(term_hits(small_pages, d, "digits").distinct(), "term", "path", "page_no")
     auto = rows(term_hits(small_pages, d, "digits", max_dictionary_bytes=4).distinct(), "term", "path", "page_no")
     assert auto == rows(term_hits(small_pages, d, "digits").distinct(), "term", "path", "page_no")
     assert auto == [("12345678", "a.pdf", 1), ("12345678", "b.pdf", 1), ("345", "a.pdf", 1), ("345", "b.pdf", 1),
@@ -413,6 +413,11 @@ def test_layout_rejects_whole_workbook(spark, scratch_dir):
     later = spark.createDataFrame([(9, "w6", "E", "03")], "row_pos long, workbook string, level1 string, level2 string")
     L.write_layout(L.layout_paths(later), scratch_dir)
     assert rows(spark.read.parquet(scratch_dir), "workbook", "path") == [("w1", "N/01"), ("w1", "S/02"), ("w6", "E/03")]
+    # A workbook that shares a folder with another leaves that one's rows alone.
+    shared = spark.createDataFrame([(1, "w7", "N", "01")], "row_pos long, workbook string, level1 string, level2 string")
+    for _ in range(2):
+        L.write_layout(L.layout_paths(shared), scratch_dir)
+    assert rows(spark.read.parquet(scratch_dir).where("path = 'N/01'"), "workbook") == [("w1",), ("w7",)]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
 
 
@@ -492,3 +497,68 @@ def test_recompress_gate_and_keep_if_smaller(spark):
     assert rows(X.recompress(assets, same), "asset_id", "status")[1] == (2, "kept")
     out = X.recompress(assets, fails).where("asset_id = 2").first()
     assert out.status == "error" and out.new_length == 65536 and bytes(out.payload) == b"a" * 65536
+
+
+def test_compaction_keeps_referenced_objects_of_every_kind_at_light_level(spark):
+    # Made-up objects; the last two are not referenced.
+    kinds = ["image", "image", "form", "form", "link", "link", "annotation", "widget", "metadata"]
+    assets = [(i, "/d/0001 a.pdf", kind, True, b"same") for i, kind in enumerate(kinds)]
+    assets += [(20, "/d/0001 b.pdf", "form", None, b"same"), (21, "/d/0001 b.pdf", "form", False, b"same")]
+    table = spark.createDataFrame(assets, "asset_id long, path string, kind string, referenced boolean, payload binary")
+    assert rows(X.compact(table, "light"), "asset_id", "canonical_id") == [
+        (0, 0), (1, 1), (2, 2), (3, 2), (4, 4), (5, 4), (6, 6), (7, 7), (8, 8),
+    ]
+    assert rows(X.compact(table, "full"), "asset_id", "canonical_id") == [(0, 0), (1, 0), (2, 2), (3, 2)]
+
+
+def test_merge_by_a_slice_refuses_groups_that_share_a_name(spark, scratch_dir):
+    from folio.operators import assemble as A
+    from folio.plans.assemble import run_merge
+    from folio.sinks.reports import read_run_report
+
+    paths = ["/d/a.b p1000.pdf", "/d/a.b p101.pdf", "/d/a b p5.pdf", "/d/xyz 7.pdf", "/d/xyz p.pdf", "/d/x.pdf"]
+    pages = spark.createDataFrame([(p, n, "t") for p in paths for n in (2, 1)], "path string, page_no int, text string")
+    run_merge(pages, scratch_dir, part=A.NameSlice(1, 3), order_by=A.last_number())
+    merged = rows(spark.read.parquet(scratch_dir), "out_path", "out_page_no", "path", "page_no")
+    assert merged == [
+        ("/d/xyz.pdf", 1, "/d/xyz p.pdf", 1), ("/d/xyz.pdf", 2, "/d/xyz p.pdf", 2),
+        ("/d/xyz.pdf", 3, "/d/xyz 7.pdf", 1), ("/d/xyz.pdf", 4, "/d/xyz 7.pdf", 2),
+    ]
+    report = read_run_report(spark, scratch_dir, "groups").collect()
+    assert sorted((r.feature or "", r.n_documents, r.status) for r in report) == [
+        ("", 1, "skipped"), ("a b", 1, "collision"), ("a.b", 2, "collision"), ("xyz", 2, "ok"),
+    ]
+
+
+def test_jobs_store_their_reports(spark, scratch_dir):
+    from conftest import table_dir
+
+    from folio.plans import assemble, assets, catalog, layout, reconcile, search
+    from folio.sinks.reports import read_run_report
+
+    root = table_dir("sf0.001")
+    jobs = [
+        (search.term_search_print_batches, "summary", search.search_summary),
+        (catalog.rename_catalog_by_lookup, "summary", catalog.rename_summary),
+        (assemble.merge_documents_by_feature, "groups", assemble.merge_summary),
+        (layout.folder_plan_layout, "summary", layout.folder_layout_summary),
+        (reconcile.sheet_reconciliation, "surplus", reconcile.count_duplicate_keys),
+    ]
+    for i, (job, name, same) in enumerate(jobs):
+        job(spark, root, out_dir=f"{scratch_dir}/{i}")
+        found = read_run_report(spark, f"{scratch_dir}/{i}", name)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, same(spark, root).select(*found.columns).collect()))
+    split = assemble.split_documents_by_page(spark, root, f"{scratch_dir}/split")
+    pages = read_run_report(spark, f"{scratch_dir}/split", "pages").collect()
+    assert {r.total_pages for r in pages} == {sum(r.n_pages for r in pages)} == {split.count()}
+    assets.merge_asset_shrink(spark, root, f"{scratch_dir}/shrink")
+    tried = spark.read.parquet(f"{scratch_dir}/shrink/recompressed")
+    assert sum(r.n_tried for r in read_run_report(spark, f"{scratch_dir}/shrink", "replacements").collect()) == tried.count()
+
+
+def test_an_inbox_without_documents_gives_an_empty_table(spark, scratch_dir):
+    files = spark.createDataFrame(
+        [("/i/a.txt", b"x", None)], "path string, content binary, modification_time timestamp"
+    )
+    assert I.ingest(files, f"{scratch_dir}/pages").count() == 0
+    assert I.ingest(files, f"{scratch_dir}/pages").count() == 0

@@ -102,5 +102,5 @@ def test_layout_writes_each_folder_from_one_task(spark, scratch_dir):
         data = [f for f in files if f.endswith(".parquet")]
         if data:
             folders[base] = len(data)
-    assert len(folders) == paths.select("level1", "level2").distinct().count()
+    assert len(folders) == paths.select("level1", "level2", "workbook").distinct().count()
     assert set(folders.values()) == {1}

@@ -64,3 +64,23 @@ def test_rotation_state_counts_each_event_once(spark, scratch_dir):
     assert got == want
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.count() == quarantined.select("fix_id").distinct().count()
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, scratch_dir):
+    from folio.plans import streaming
+
+    single, folder = table_dir("sf0.001"), f"{scratch_dir}/tables"
+    for name in ("doc_pages", "rotation_log", "search_terms"):
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streaming.streaming_page_term_hits, streaming.streaming_rotation_state):
+        found = job(spark, folder).collect()
+        assert found and sorted(map(repr, found)) == sorted(map(repr, job(spark, single).collect()))
+
+
+def test_terms_that_all_normalise_to_nothing_give_no_stream_hits(spark, scratch_dir):
+    from folio.plans import streaming
+
+    spark.read.parquet(f"{table_dir('sf0.001')}/doc_pages.parquet").write.parquet(f"{scratch_dir}/t/doc_pages.parquet")
+    terms = spark.createDataFrame([(1, "-.-")], "term_pos long, line string")
+    terms.write.parquet(f"{scratch_dir}/t/search_terms.parquet")
+    assert streaming.streaming_page_term_hits(spark, f"{scratch_dir}/t").count() == 0
