@@ -36,7 +36,7 @@ class ChunkEncoder:
     remembered; beyond it the memory is emptied and filled again, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 900_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:

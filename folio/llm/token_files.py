@@ -68,7 +68,7 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
             packed.update(zip(some, (every[a:b] for a, b in zip([0, *cuts], cuts))))
         return [packed[chunk] for chunk in chunks]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, limit=900_000)
 
 
 def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
