@@ -48,14 +48,15 @@ def _valid_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.join(rejected, "workbook", "left_anti")
 
 
-def layout_paths(plan: DataFrame) -> DataFrame:
+def layout_paths(plan: DataFrame, base: str = "") -> DataFrame:
     """``(workbook, level1, level2, path, n_rows)`` of valid workbooks, after trimming.
 
-    Pairs compare case-sensitively; ``n_rows`` counts input rows, repeats included. Rejected
+    Paths lie under the folder ``base`` where one is given. Pairs compare case-sensitively; ``n_rows`` counts input rows, repeats included. Rejected
     workbooks are removed from the per-pair table of :func:`plan_pairs`.
     """
+    folder = [F.lit(base.rstrip("/"))] if base else []
     return _valid_pairs(plan_pairs(plan)).select(
-        "workbook", "level1", "level2", F.concat_ws("/", "level1", "level2").alias("path"), "n_rows"
+        "workbook", "level1", "level2", F.concat_ws("/", *folder, "level1", "level2").alias("path"), "n_rows"
     )
 
 

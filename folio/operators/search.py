@@ -6,12 +6,14 @@ Pages are ``(path, page_no, text)``; a page stored twice counts once. Terms are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import normalize_search_text
 from folio.operators.matching import term_hits
-from folio.operators.numbering import number_by_int_within_groups, number_rows
+from folio.operators.numbering import number_by_int_within_groups, number_rows, number_within_groups
 from folio.operators.pages import distinct_pages
 
 BATCH_SIZE = 20
@@ -70,15 +72,15 @@ def terms_in_many_documents(hits: DataFrame) -> DataFrame:
     )
 
 
-def batch_pages(hit_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """``(path, batch_no, page_no)``: each document's hit pages cut into runs of ``size``.
+def batch_pages(hit_pages: DataFrame, size: int = BATCH_SIZE, document: Sequence[str] = ("path",)) -> DataFrame:
+    """``(*document, batch_no, page_no)``: each document's hit pages cut into runs of ``size``.
 
     Positions inside a document come from :func:`number_by_int_within_groups` over the distinct
     page numbers, so a document holding most of the hits is still numbered by many tasks.
     """
-    distinct = hit_pages.select("path", "page_no").distinct()
-    ranked = number_by_int_within_groups(distinct, ["path"], "page_no", "pos")
-    return ranked.select("path", (F.floor((F.col("pos") - 1) / size) + 1).cast("long").alias("batch_no"), "page_no")
+    distinct = hit_pages.select(*document, "page_no").distinct()
+    ranked = number_by_int_within_groups(distinct, document, "page_no", "pos")
+    return ranked.select(*document, (F.floor((F.col("pos") - 1) / size) + 1).cast("long").alias("batch_no"), "page_no")
 
 
 def batch_ranges(hit_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
@@ -94,20 +96,23 @@ def batch_ranges(hit_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
-def print_batches(hit_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """``(batch_id, path, batch_no, n_pages, pages)``: numbered print batches.
+def print_batches(hit_pages: DataFrame, size: int = BATCH_SIZE, request: Sequence[str] = ()) -> DataFrame:
+    """``(*request, batch_id, path, batch_no, n_pages, pages)``: numbered print batches.
 
     ``batch_id`` runs 1..N over all documents in path order (binary), then ``batch_no``;
     ``pages`` lists the batch's pages ascending, joined by ``', '``. A batch holds at most
-    ``size`` pages, so collecting them is bounded.
+    ``size`` pages, so collecting them is bounded. With columns ``request`` the hits belong to
+    several searches, each batched and numbered for itself.
     """
     batches = (
-        batch_pages(hit_pages, size)
-        .groupBy("path", "batch_no")
+        batch_pages(hit_pages, size, [*request, "path"])
+        .groupBy(*request, "path", "batch_no")
         .agg(F.count(F.lit(1)).alias("n_pages"), F.sort_array(F.collect_list("page_no")).alias("page_list"))
     )
-    numbered = number_rows(batches, ["path", "batch_no"], "batch_id")
+    order = ["path", "batch_no"]
+    numbered = number_within_groups(batches, request, order, "batch_id") if request else number_rows(batches, order, "batch_id")
     return numbered.select(
+        *request,
         "batch_id",
         "path",
         "batch_no",

@@ -37,9 +37,9 @@ class LayoutRun:
     out_dir: str | None
 
 
-def run_layout(plan: DataFrame, out_dir: str | None) -> LayoutRun:
-    """Validate every workbook and lay out the paths of the valid ones under ``out_dir``."""
-    paths = L.layout_paths(plan)
+def run_layout(plan: DataFrame, out_dir: str | None, base: str = "") -> LayoutRun:
+    """Validate every workbook and lay out the paths of the valid ones, below ``base``, under ``out_dir``."""
+    paths = L.layout_paths(plan, base)
     rejected, summary = L.rejected_workbooks(plan), L.layout_summary(plan)
     if out_dir:
         L.write_layout(paths, out_dir)
