@@ -27,8 +27,9 @@ from folio.session import checkpoint_dir, ship_package
 
 HITS_SCHEMA = "term string, path string, page_no int"
 
-# Largest dictionary, in bytes of needle and term text, broadcast as one automaton.
-MAX_DICTIONARY_BYTES = 64 * 1024 * 1024
+# Largest dictionary, in bytes of needle and term text, broadcast as one automaton. Each Python worker
+# holds the automaton, which takes about 12 times as much: 200 MB here.
+MAX_DICTIONARY_BYTES = 16 * 1024 * 1024
 # Up to this many needles the pure-JVM join form is used.
 JOIN_MAX_NEEDLES = 16
 

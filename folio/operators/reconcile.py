@@ -126,13 +126,15 @@ def compare(a: DataFrame, b: DataFrame, key_col: str = "id_estab", row_pos: str
     require_columns(a, [key_col, row_pos], "side A")
     require_columns(b, [key_col, row_pos], "side B")
     cols = compared_columns(a, b, [key_col, row_pos])
-    # Positional aliases keep names with dots, spaces or differing case out of column resolution.
-    a_cells = a.select(
-        F.col(row_pos), F.col(key_col), *[cell_text(F.col(f"`{c}`")).alias(f"a{i}") for i, c in enumerate(cols)]
-    )
-    b_cells = b.select(
-        F.col(row_pos), F.col(key_col), *[cell_text(F.col(f"`{c}`")).alias(f"b{i}") for i, c in enumerate(cols)]
-    )
+
+    def cells(side: DataFrame, prefix: str) -> DataFrame:
+        # Columns go by position, so names with dots or that differ only in case are never resolved.
+        placed = side.toDF(*[f"_{i}" for i in range(len(side.columns))])
+        at = {name: F.col(f"_{i}") for i, name in enumerate(side.columns)}
+        texts = [cell_text(at[c]).alias(f"{prefix}{i}") for i, c in enumerate(cols)]
+        return placed.select(at[row_pos].alias(row_pos), at[key_col].alias(key_col), *texts)
+
+    a_cells, b_cells = cells(a, "a"), cells(b, "b")
     a_names = [f"a{i}" for i in range(len(cols))]
     b_names = [f"b{i}" for i in range(len(cols))]
     first_a = keep_first(clean_keys(a_cells, key_col, row_pos, a_names), a_names)

@@ -2,7 +2,7 @@
 
 :func:`run_rotation_fix` is the complete job: it quarantines invalid corrections with their
 ``fix_id``, reports corrections for documents the page table does not hold, writes the corrected
-page table (replacing earlier output) and returns one row per corrected document.
+documents (replacing earlier output) and returns one row per corrected document.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from folio.sources.tables import read_table
 def run_rotation_fix(pages: DataFrame, log: DataFrame, out_dir: str | None) -> R.RotationRun:
     """Apply the review log to the first pages and, when ``out_dir`` is given, store the results.
 
-    Under ``out_dir``: ``documents`` (the whole corrected page table), ``quarantine`` (invalid
+    Under ``out_dir``: ``documents`` (all pages of the corrected documents), ``quarantine`` (invalid
     corrections) and ``unknown`` (valid corrections of documents without a page 1), each replaced
     on every run.
     """
@@ -25,7 +25,8 @@ def run_rotation_fix(pages: DataFrame, log: DataFrame, out_dir: str | None) -> R
     quarantined = R.invalid_events(log)
     unknown = R.unknown_documents(pages, log)
     if out_dir:
-        R.apply_to_pages(pages, corrected).write.mode("overwrite").parquet(f"{out_dir}/documents")
+        of_corrected = pages.join(corrected.select("path"), "path", "left_semi").select(*pages.columns)
+        R.apply_to_pages(of_corrected, corrected).write.mode("overwrite").parquet(f"{out_dir}/documents")
         quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
         unknown.write.mode("overwrite").parquet(f"{out_dir}/unknown")
     return R.RotationRun(corrected=corrected, quarantined=quarantined, unknown=unknown, out_dir=out_dir)

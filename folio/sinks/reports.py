@@ -35,9 +35,13 @@ def write_csv_report(df: DataFrame, path: str) -> None:
 
 
 def read_csv_report(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a report written by :func:`write_csv_report`, every column as text."""
+    """Read a report written by :func:`write_csv_report`, every column as text.
+
+    An empty field is null and ``""`` an empty string, as they were written: what Spark takes for
+    null is otherwise the empty string, quoted or not.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, nullValue="\0").schema(schema).csv(path)
 
 
 def write_reports(reports: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:

@@ -15,7 +15,7 @@ from folio.operators import reconcile as R
 from folio.operators import rotation as RO
 from folio.operators import search as S
 from folio.plans.reconcile import run_reconciliation
-from folio.sinks.reports import read_csv_report
+from folio.sinks.reports import read_csv_report, write_csv_report
 from folio.sources import inbox as I
 from folio.sources.terms import require_terms, terms_from_list, terms_from_lines
 
@@ -106,6 +106,19 @@ def test_no_shared_columns_gives_no_differences(spark):
     assert R.diff_cells(cmp).count() == 0
 
 
+def test_headers_that_differ_only_in_case_are_different_columns(spark):
+    a = spark.createDataFrame([(1, "1", "x", "y")], "row_pos long, id string, name string, Name string")
+    b = spark.createDataFrame([(1, "1", "z", "x")], "row_pos long, id string, Name string, name string")
+    cmp = R.compare(a, b, "id")
+    assert rows(R.diff_cells(cmp), "column_name", "value_a", "value_b") == [("Name", "y", "z")]
+
+
+def test_csv_reports_tell_empty_from_missing(spark, scratch_dir):
+    values = [("1", "", None), ("2", None, " "), ("3", '""', ",")]
+    write_csv_report(spark.createDataFrame(values, "id string, a string, b string"), scratch_dir)
+    assert rows(read_csv_report(spark, scratch_dir, ["id", "a", "b"]), "id", "a", "b") == values
+
+
 def test_csv_reports_keep_whitespace_and_quotes(spark, scratch_dir):
     # Made-up establishment rows for the test.
     a = spark.createDataFrame([(1, "1", ' say "hi" ', "a,b")], "row_pos long, id_estab string, name string, note string")

@@ -67,10 +67,13 @@ def test_rotation_job_runs_whole(spark, scratch_dir):
     n_first = spark.read.parquet(f"{table_dir('sf0.001')}/doc_pages.parquet").where("page_no = 1").select("path").distinct()
     assert out.count() <= n_first.count()
     written = spark.read.parquet(f"{scratch_dir}/documents")
-    assert written.count() == spark.read.parquet(f"{table_dir('sf0.001')}/doc_pages.parquet").count()
-    assert written.where(F.col("page_no") != 1).exceptAll(
-        spark.read.parquet(f"{table_dir('sf0.001')}/doc_pages.parquet").where(F.col("page_no") != 1)
-    ).count() == 0
+    pages = spark.read.parquet(f"{table_dir('sf0.001')}/doc_pages.parquet").join(out.select("path"), "path", "left_semi")
+    assert written.count() == pages.count() > 0
+    later = written.where(F.col("page_no") != 1)
+    before = pages.select(*written.columns).where(F.col("page_no") != 1)
+    assert later.exceptAll(before).count() == before.exceptAll(later).count() == 0
+    turned = written.where(F.col("page_no") == 1).select("path", "rotation").distinct()
+    assert turned.exceptAll(out.select("path", "rotation")).count() == 0
 
 
 @pytest.mark.parametrize("name", ["normalize_search_text", "split_documents_by_page"])
