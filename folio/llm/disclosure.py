@@ -7,8 +7,10 @@ the value's information that the word carries,
 
     ln(p(value | word) / p(value)) / -ln p(value),
 
-which is 1 for a word that never appears without the value and 0 for an unrelated one. Words
-beyond a threshold are marked for removal too. Everything runs on built-in functions.
+which is near 1 for a word that never appears without the value and 0 for an unrelated one. Words
+beyond a threshold are marked for removal too. So that values of one or two documents are judged as
+well, p(value | word) is estimated as if one more document held the word, with the value as likely
+there as in any document. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -23,8 +25,6 @@ from folio.llm.tables import stored
 NEARBY = 60
 #: Share of a value's information from which on a word is removed.
 THRESHOLD = 0.9
-#: Documents in which a word must stand near a value before the corpus says anything about the two.
-SUPPORT = 3
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -111,7 +111,7 @@ def documents_with_term(docs: DataFrame) -> DataFrame:
     )
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
+def revealing_terms(docs: DataFrame, near: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(value, term, disclosure)`` for words that disclose a protected value beyond ``threshold``.
 
     ``near`` has ``(doc_id, value, term)`` for each word near a value. Counts are numbers of
@@ -120,19 +120,16 @@ def revealing_terms(docs: DataFrame, near: DataFrame, threshold: float = THRESHO
     total = docs.count()
     together = near.select("doc_id", "value", "term").distinct().groupBy("value", "term").agg(F.count("*").alias("n_both"))
     values = near.select("doc_id", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    counted = (
-        together.where(F.col("n_both") >= support)
-        .join(values, "value")
-        .join(documents_with_term(docs), "term")
-    )
-    information = -F.log(F.col("n_value") / F.lit(float(total)))
+    counted = together.join(values, "value").join(documents_with_term(docs), "term")
+    likely = F.col("n_value") / F.lit(float(total))
+    information = -F.log(likely)
     # p(value | word) is at most 1, also where a value's own documents are counted slightly differently.
-    given = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
+    given = F.least((F.col("n_both") + likely) / (F.col("n_term") + 1), F.lit(1.0))
     share = F.when(information > 0, (F.log(given) + information) / information).otherwise(0.0)
     return counted.withColumn("disclosure", share).where(F.col("disclosure") >= threshold).select("value", "term", "disclosure")
 
 
-def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, base, added)`` of every row of ``docs``: spans of personal data and of words revealing it.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Both results are arrays of
@@ -146,7 +143,7 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: i
     near = _words_near(F.concat(*KINDS))
     found = stored(kinds.select("doc_id", base.alias("base"), near.alias("near")), "personal-data")
     words = found.where("doc_id is not null").select("doc_id", F.inline("near"))
-    revealing = revealing_terms(docs, words, threshold, support)
+    revealing = revealing_terms(docs, words, threshold)
     span = F.struct("start", F.lit(len(KINDS)).alias("order"), "end", F.lit("term").alias("kind"))
     added = words.join(revealing, ["value", "term"]).groupBy("doc_id").agg(F.collect_set(span).alias("added"))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
