@@ -45,13 +45,12 @@ def running_totals(lengths: Column) -> Column:
     return let(lengths, before)
 
 
-def matches(text: Column, pattern: str, hint: str = "", around: int = 0) -> Column:
+def matches(text: Column, pattern: str, hint: str = "") -> Column:
     """The leftmost non-overlapping matches of ``pattern``, which never matches an empty string.
 
-    An array of ``(start, end, value, before, after)`` in order; offsets count code points from 0
-    and ``end`` is exclusive. ``before`` and ``after`` are up to ``around`` code points beside the
-    match, not reaching into another one. ``hint`` is a string that every match holds; it only
-    saves time. A null text has no matches.
+    An array of ``(start, end, value)`` in order; offsets count code points from 0 and ``end`` is
+    exclusive. ``hint`` is a string that every match holds; it only saves time. A null text has no
+    matches.
     """
     whole = F.coalesce(text, F.lit(""))
 
@@ -65,14 +64,12 @@ def matches(text: Column, pattern: str, hint: str = "", around: int = 0) -> Colu
                     (starts[i] + F.length(gaps[i])).alias("start"),
                     (starts[i] + F.length(gaps[i]) + F.length(v)).alias("end"),
                     v.alias("value"),
-                    F.right(gaps[i], F.lit(around)).alias("before"),
-                    F.left(gaps[i + 1], F.lit(around)).alias("after"),
                 ),
             ),
         )
 
     found = F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     return F.when(
         F.contains(whole, F.lit(hint)) & whole.rlike(pattern),
         let(found, lambda values: let(F.split(whole, pattern, -1), lambda gaps: located(values, gaps))),
