@@ -15,7 +15,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 #: Elements whose content is not text of the page. Those that are never closed hide the rest of it
 #: where their content is raw text, and nothing elsewhere.
 _RAW = frozenset("script style title textarea iframe noscript".split())
-HIDDEN = _RAW | frozenset("head template svg select object canvas audio video math".split())
+HIDDEN = _RAW | frozenset("head template svg select object canvas audio video annotation annotation-xml".split())
 _END_OF = {tag: re.compile(rf"</{tag}(?![A-Za-z0-9-])[^>]*>", re.IGNORECASE) for tag in HIDDEN}
 _END_OF["head"] = re.compile(r"</head\s*>|(?=<body[\s>])", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -24,6 +24,11 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var".split()
 )
+#: Formulas run on within a line too, with all their parts; only annotations repeat them as source code.
+_INLINE |= frozenset(
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 #: What a start tag ends: an open element of its own sort that cannot hold it.
 _ENDS = {name: ("p",) for name in "address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()}
 _ENDS |= {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}

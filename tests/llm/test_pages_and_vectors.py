@@ -30,6 +30,11 @@ def test_blocks_white_space_and_references():
     assert runs("") == [] and runs("<title>x</title><script>never closed") == []
 
 
+def test_formulas_stay_in_their_line_of_text():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
+    assert runs(f"<p>Here {formula} holds.</p>") == ["Here x=2 holds."]
+
+
 def test_trees_classify_pages_they_have_not_seen(trees):
     rows, labels = main_text.labelled_nodes(range(5000, 5150))
     assert ((trees.log_odds(rows) > 0) == labels).mean() > 0.96
