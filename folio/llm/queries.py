@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import byte_bpe, captures, disclosure, main_text, mixing, neighbours, quality, secrets, simhash, token_files
+from folio.llm import (
+    byte_bpe,
+    captures,
+    disclosure,
+    licenses,
+    main_text,
+    mixing,
+    neighbours,
+    quality,
+    ranking,
+    secrets,
+    simhash,
+    token_files,
+)
 from folio.session import scratch_dir
 from folio.sources.tables import read_table
 
@@ -102,3 +115,25 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def license_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document names a license, and the labels of all that it names, carries or quotes."""
+    starts, named = F.transform("phrases", lambda p: p["start"]), F.array_distinct(F.transform("phrases", lambda p: p["label"]))
+    found = F.transform("spans", lambda s: s["label"])
+    listed = lambda labels: F.array_join(F.array_sort(labels), ",")
+    return licenses.find_licenses(read_table(spark, root, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.array_union(named, found)).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -69,3 +69,8 @@ def personal_spans(text: str | None) -> list[tuple[int, int, int]]:
         if 10 <= len(re.sub("[^0-9]", "", m[0])) <= 15:
             spans.append((m.start(), 3, m.end()))
     return spans
+
+
+def lower_terms(text: str | None) -> list[str]:
+    lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
