@@ -26,7 +26,9 @@ from folio.session import ship_package
 THRESHOLDS = (0.5, 0.35, 0.25, 0.15, 0.05)
 #: Bytes of anchor vectors searched for at a time.
 ANCHOR_BYTES = 8 << 20
-_DIMENSIONS_AT_ONCE, _ROWS_AT_ONCE = 8, 8192
+#: Rows are dropped when all but a quarter, and again when all but an eighth of the dimensions are added up.
+_STOPS = (4, 8)
+_ROWS_AT_ONCE, _ANCHORS_AT_ONCE = 8192, 64
 _FOUND = "anchor_id long, positive_id long, found_id long, score long"
 
 
@@ -41,27 +43,29 @@ class ThresholdIndex:
         prefix = np.sqrt(np.cumsum(vectors**2, axis=1))
         self.least = share * prefix[:, -1].max(initial=0)
         left_out = (prefix < self.least * (1 - 1e-9)).sum(axis=1)
-        self._rows = np.argsort(left_out, kind="stable")
-        self._from = left_out[self._rows]
-        self._lists = np.ascontiguousarray(vectors[self._rows].T)
-        self._norms = np.concatenate([np.zeros((len(vectors), 1)), prefix], axis=1)[self._rows].T
-
-    def candidates(self, anchor: np.ndarray) -> np.ndarray:
-        """Positions in ``vectors`` of all rows whose inner product with ``anchor`` reaches the threshold, and of some others."""
-        norms = np.concatenate(([0.0], np.sqrt(np.cumsum(anchor**2))))
-        least = self.least * norms[-1] * (1 - 1e-9)
-        alive = np.arange(np.searchsorted(self._from, len(anchor)))
-        sums = np.zeros(len(alive))
-        for end in range(len(anchor), 0, -_DIMENSIONS_AT_ONCE):
-            start = max(0, end - _DIMENSIONS_AT_ONCE)
-            for dimension in range(end - 1, start - 1, -1):
-                listed = np.searchsorted(self._from[alive], dimension, "right")
-                sums[:listed] += anchor[dimension] * self._lists[dimension, alive[:listed]]
-            # The dimensions before `start`, and those that a row leaves out of the index, are not in its sum.
-            missing = np.maximum(self._from[alive], start)
-            near = sums + norms[missing] * self._norms[missing, alive] >= least
-            alive, sums = alive[near], sums[near]
-        return self._rows[alive]
+        order = np.argsort(left_out, kind="stable")
+        self._rows = order[: np.searchsorted(left_out[order], vectors.shape[1])]  # others can't reach the threshold
+        from_ = left_out[self._rows]
+        norms = np.concatenate([np.zeros((len(vectors), 1)), prefix], axis=1)[self._rows]
+        self._lists = np.where(np.arange(vectors.shape[1])[:, None] >= from_, vectors[self._rows].T, 0)
+        # After each group of dimensions, from the last to the first: what a row's sum still misses, and its norm there.
+        self._stops = [vectors.shape[1] // part for part in _STOPS]
+        self._missing = [np.maximum(from_, stop) for stop in self._stops]
+        self._norms = [norms[np.arange(len(norms)), missing] for missing in self._missing]
+
+    def candidates(self, anchors: np.ndarray) -> Iterator[np.ndarray]:
+        """For each anchor the positions of all rows whose inner product with it reaches the threshold, and of some others."""
+        norms = np.concatenate([np.zeros((len(anchors), 1)), np.sqrt(np.cumsum(anchors**2, axis=1))], axis=1)
+        first, *later = self._stops
+        for anchor, norm, sums in zip(anchors, norms, anchors[:, first:] @ self._lists[first:]):
+            least, before = self.least * norm[-1] * (1 - 1e-9), first
+            near = np.flatnonzero(sums + norm[self._missing[0]] * self._norms[0] >= least)
+            alive, sums = near, sums[near]
+            for n, stop in enumerate(later, start=1):
+                sums = sums + anchor[stop:before] @ self._lists[stop:before, alive]
+                near = np.flatnonzero(sums + norm[self._missing[n][alive]] * self._norms[n][alive] >= least)
+                alive, sums, before = alive[near], sums[near], stop
+            yield self._rows[alive]
 
 
 class BestWithin:
@@ -84,27 +88,35 @@ class BestWithin:
             self.ids, self.scores = ids[order], scores[order]
 
 
-def _fill(windows: list[BestWithin], anchor: np.ndarray, indexes: _Indexes, allowed: np.ndarray) -> None:
-    """Fill an anchor's windows from one part of the rows, lowering the threshold as far as they need."""
-    above, norm = np.inf, np.sqrt((anchor**2).sum())
-    for share in (*THRESHOLDS, None) if norm else (None,):  # every row is as near to a vector of zeros
-        full = all(len(window.ids) == window.k for window in windows)
-        needed = min(window.last for window in windows)
-        if above <= needed:
-            return
-        if share is None:
-            near, least = np.arange(len(indexes.ids)), -np.inf
-        else:
-            least = share * indexes.largest * norm
-            if full and least > needed and share != THRESHOLDS[-1]:
-                continue  # a lower threshold finds these rows too, and it is needed anyway
-            near = indexes[share].candidates(anchor)
-        near = near[allowed[near]]
-        scores = indexes.vectors[near] @ anchor
-        new = (scores >= least) & (scores < above)
-        for window in windows:
-            window.add(indexes.ids[near[new]], scores[new])
-        above = least
+def _fill(windows: list[list[BestWithin]], labels: list[int], ids: list[int], anchors: np.ndarray, indexes: _Indexes, alike: bool) -> None:
+    """Fill the windows of some anchors from one part of the rows, lowering the threshold as far as each needs.
+
+    With ``alike`` only other rows of an anchor's label can get in, and otherwise only rows of another label.
+    """
+    norms = np.sqrt((anchors**2).sum(axis=1))
+    above = np.full(len(anchors), np.inf)
+    for share in (*THRESHOLDS, None):
+        asked = []
+        for n, own in enumerate(windows):
+            needed = min(window.last for window in own)
+            full = all(len(window.ids) == window.k for window in own)
+            # A full window needs all rows down to its last; a lower threshold finds them in one go.
+            too_high = full and share not in (THRESHOLDS[-1], None) and share * indexes.largest * norms[n] > needed
+            # Every row is as near to a vector of zeros, so only comparing all will do.
+            if above[n] > needed and not too_high and (norms[n] > 0 or share is None):
+                asked.append(n)
+        if not asked:
+            continue
+        everything = np.arange(len(indexes.ids))
+        found = indexes[share].candidates(anchors[asked]) if share else (everything for _ in asked)
+        for n, near in zip(asked, found):
+            near = near[(indexes.labels[near] == labels[n]) == alike]
+            scores = indexes.vectors[near] @ anchors[n]
+            least = share * indexes.largest * norms[n] if share else -np.inf
+            new = (scores >= least) & (scores < above[n]) & (indexes.ids[near] != ids[n])
+            for window in windows[n]:
+                window.add(indexes.ids[near[new]], scores[new])
+            above[n] = least
 
 
 class _Indexes(dict):
@@ -127,16 +139,16 @@ def _search(anchors: list[tuple[int, int, np.ndarray]], positives: dict[int, lis
             windows = [{anchor_id: BestWithin(k)} for anchor_id, _, _ in anchors]
         else:
             windows = [{p: BestWithin(k, low * s, high * s) for p, s in positives.get(a, [])} for a, _, _ in anchors]
+        open_ = [(own, anchor) for own, anchor in zip(windows, anchors) if own]
         for whole in batches:
             for at in range(0, whole.num_rows, _ROWS_AT_ONCE):
                 batch = whole.slice(at, _ROWS_AT_ONCE)
                 vectors = batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
                 indexes = _Indexes(batch.column(0).to_numpy(), batch.column(1).to_numpy(), vectors)
-                for (anchor_id, label, anchor), own in zip(anchors, windows):
-                    if own:
-                        alike = indexes.labels == label
-                        allowed = alike & (indexes.ids != anchor_id) if positives is None else ~alike
-                        _fill(list(own.values()), anchor, indexes, allowed)
+                for first in range(0, len(open_), _ANCHORS_AT_ONCE):
+                    own, some = zip(*open_[first : first + _ANCHORS_AT_ONCE])
+                    ids, own_labels, matrix = zip(*some)
+                    _fill([list(w.values()) for w in own], own_labels, ids, np.stack(matrix), indexes, positives is None)
         rows = [(a, p, window) for (a, _, _), own in zip(anchors, windows) for p, window in own.items() if len(window.ids)]
         sizes = [len(window.ids) for _, _, window in rows]
         columns = [np.repeat(np.array([r[i] for r in rows], np.int64), sizes) for i in (0, 1)]

@@ -145,8 +145,7 @@ def test_index_finds_every_row_at_the_threshold():
     made = np.floor(np.random.default_rng(6).normal(size=(500, 20)) * 50)
     for share in (0.6, 0.3, 0.1):
         index = hard_negatives.ThresholdIndex(made, share)
-        for anchor in made[:20]:
+        for anchor, candidates in zip(made, index.candidates(made[:20])):
             scores = made @ anchor
             wanted = np.flatnonzero(scores >= index.least * np.linalg.norm(anchor))
-            candidates = index.candidates(anchor)
             assert set(wanted) <= set(candidates) and (share < 0.5 or len(candidates) < 250)
