@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import reconcile as R
+from folio.operators.linking import link_unmatched
 from folio.session import checkpoint_dir, scratch_dir
 from folio.sinks.reports import read_csv_report, write_reports, write_run_reports
 from folio.sources.tables import read_table
@@ -182,3 +183,8 @@ def sheet_reconciliation(spark: SparkSession, root: str, out_dir: str | None = N
     out = out_dir or scratch_dir(spark, "reconciliation")
     run = run_reconciliation(a, b, out)
     return run.differences.select("id_estab", "column_name", "value_a", "value_b")
+
+
+def link_unmatched_establishments(spark: SparkSession, root: str) -> DataFrame:
+    """Links between establishments whose key is missing or written differently in the two sheets."""
+    return link_unmatched(*load_sides(spark, root), KEY_COL)
