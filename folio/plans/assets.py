@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import assets as X
 from folio.operators.assemble import with_merge_group
+from folio.operators.chunking import read_recipes, write_chunks
 from folio.session import checkpoint_dir, scratch_dir
 from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
@@ -98,3 +99,10 @@ def merge_asset_shrink(spark: SparkSession, root: str, out_dir: str | None = Non
     """``(out_path, asset_id, kind, canonical_id)`` of the objects a full-level merge keeps."""
     run = run_asset_shrink(load_assets(spark, root), out_dir or scratch_dir(spark, "asset-shrink"))
     return run.kept.select("out_path", "asset_id", "kind", "canonical_id")
+
+
+def share_asset_chunks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """``(asset_id, chunk_no, length, digest, stored)``: the chunks that embedded objects are stored as in ``out_dir``."""
+    out = out_dir or scratch_dir(spark, "asset-chunks")
+    write_chunks(read_table(spark, root, "doc_assets"), out)
+    return read_recipes(spark, out)
