@@ -58,7 +58,7 @@ def store_digests(rows: DataFrame, columns: Sequence[str], folder: str, like: st
     dealt = keys.hint("rebalance", "range").sortWithinPartitions("range", KEY)
     dealt.write.partitionBy("range").parquet(f"{folder}/keys")
     stored = _read_keys(spark, folder)
-    _combined(stored, "range", "leaf").hint("rebalance", "range").write.partitionBy("range").parquet(f"{folder}/leaves")
+    _combined(stored, "range", "leaf").sortWithinPartitions("range").write.parquet(f"{folder}/leaves")
     _combined(stored, "range").write.parquet(f"{folder}/ranges")
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,6 +138,19 @@ def _entries_within(dictionary: DataFrame, max_bytes: int) -> list[tuple[str, tu
     return sorted(entries)
 
 
+def dictionary_parts(dictionary: DataFrame, max_bytes: int = MAX_DICTIONARY_BYTES) -> Iterator[list[tuple[str, tuple[str, ...]]]]:
+    """``(needle, spellings)`` pairs of a dictionary (``needle, term``) in lists that are small enough to broadcast."""
+    part, size = [], 0
+    for r in _grouped(dictionary).toLocalIterator():
+        part.append((r["needle"], tuple(r["terms"])))
+        size += _entry_bytes(r["needle"], r["terms"])
+        if size >= max_bytes:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def _automaton_hits(spages: DataFrame, entries: list) -> tuple[DataFrame, object]:
     spark = spages.sparkSession
     ship_package(spark)

@@ -131,3 +131,35 @@ def number_by_int_within_groups(
     ranked = keyed.withColumn("_nb_rank", F.row_number().over(inside))
     out = ranked.join(offsets, [*groups, "_nb_blk"])
     return out.withColumn(name, F.col("_nb_off") + F.col("_nb_rank")).drop("_nb_blk", "_nb_off", "_nb_rank")
+
+
+def run_totals_within_groups(
+    df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], same: str, value: str, name: str = "total"
+) -> DataFrame:
+    """The last row of each run of equal ``same`` values in a group, with ``name``: the sum of ``value`` up to there.
+
+    Null is a value of ``same`` like any other. As in :func:`number_within_groups`, rows are
+    range-partitioned, and each (partition, group) segment learns what lies before and after it in
+    its group, so a group of any size is spread over many tasks.
+    """
+    groups = list(group_by)
+    local = _sorted_and_numbered_locally(df.withColumn("_nb_same", F.struct(same)), [*groups, *order_by])
+    inside = Window.partitionBy(_PART, *groups).orderBy(_LOCAL)
+    rows = local.withColumn("_nb_sum", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("_nb_next", F.lead("_nb_same").over(inside))
+    segments = local.groupBy(_PART, *groups).agg(F.min_by("_nb_same", _LOCAL).alias("_nb_first"), F.sum(value).alias("_nb_all"))
+    segments = segments.select(
+        F.col(_PART).alias("_nb_seg_part"),
+        *[F.col(g).alias(f"_nb_g{i}") for i, g in enumerate(groups)],
+        F.coalesce(F.sum("_nb_all").over(_parts_of(groups).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_nb_carry"),
+        F.lead("_nb_first").over(_parts_of(groups)).alias("_nb_after"),
+    )
+    cond = [rows[_PART] == segments["_nb_seg_part"]] + [rows[g].eqNullSafe(segments[f"_nb_g{i}"]) for i, g in enumerate(groups)]
+    following = F.coalesce("_nb_next", "_nb_after")
+    ends = rows.join(segments, cond).where(~following.eqNullSafe(F.col("_nb_same")))
+    return ends.select(*df.columns, (F.col("_nb_carry") + F.col("_nb_sum")).alias(name))
+
+
+def _parts_of(groups: Sequence[str]) -> Window:
+    """The segments of a group in the order of their partitions: one row for each partition at most."""
+    return Window.partitionBy(*groups).orderBy(_PART)

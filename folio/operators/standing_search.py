@@ -26,7 +26,7 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, folder: str) -> int:
     """The number of the last complete update in ``folder``, counted from 0; -1 before the first."""
-    last = read_written(spark, f"{folder}/terms", "needle string, term string, version int").agg(F.max("version")).first()[0]
+    last = read_written(spark, f"{folder}/versions", "version int").agg(F.max("version")).first()[0]
     return -1 if last is None else last
 
 
@@ -69,6 +69,7 @@ def update_search(pages: DataFrame, terms: DataFrame, folder: str, mode: str = "
             hits.join(still, "term", "left").withColumn("change", F.coalesce("change", F.lit("withdrawn")))
         )
     changes.write.mode("overwrite").parquet(f"{folder}/changes/version={version}")
-    # Written last: a version counts once its terms are there.
     now.write.mode("overwrite").parquet(f"{folder}/terms/version={version}")
+    # Written last: only then does the version count.
+    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{folder}/versions")
     return search_changes(spark, folder, version)

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from folio.functions.text import filter_chars as reduce_chars
 from folio.functions.text import sanitize_name as safe_name
 from folio.operators import assemble as A
+from folio.operators.name_slices import score_slices
+from folio.operators.search import match_terms
 from folio.session import scratch_dir
 from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
+from folio.sources.terms import require_terms, terms_from_lines
 
 FEATURE_WIDTH = 4
 
@@ -147,3 +150,22 @@ def split_documents_by_page(spark: SparkSession, root: str, out_dir: str | None
     out = out_dir or scratch_dir(spark, "split-documents")
     run_split(load_pages(spark, root), out)
     return spark.read.parquet(out).select("out_path", "path", "page_no", "text")
+
+
+def score_name_slices(spark: SparkSession, root: str) -> DataFrame:
+    """How well each slice of the file names groups the documents."""
+    return score_slices(read_table(spark, root, "doc_pages"))
+
+
+def merged_document_term_index(spark: SparkSession, root: str) -> DataFrame:
+    """``(out_path, term, n_pages, pages)``: the search terms that each merged document holds, by its own page numbers.
+
+    Terms are matched before the merge, on the pages as they are stored; only the narrow hits meet
+    the new page numbers.
+    """
+    pages = read_table(spark, root, "doc_pages").select("path", "page_no", "text")
+    hits = match_terms(pages, require_terms(terms_from_lines(read_table(spark, root, "search_terms"))))
+    placed = hits.join(A.merge_pages(pages.select("path", "page_no")), ["path", "page_no"])
+    numbers = F.sort_array(F.collect_list("out_page_no"))
+    found = placed.groupBy("out_path", "term").agg(F.count(F.lit(1)).alias("n_pages"), numbers.alias("pages"))
+    return found.withColumn("pages", F.array_join(F.col("pages").cast("array<string>"), ", "))

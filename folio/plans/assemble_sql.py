@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the split, merge and name-feature jobs, used as independent tests."""
 
+from folio.plans.search_sql import MATCH_TERMS_SQL
+
 _NAME = "regexp_extract(path, '[^/]*$')"
 _DIR = "regexp_extract(path, '^(.*)/[^/]*$', 1)"
 _EXT = f"regexp_extract({_NAME}, '^.+(\\.[^.]+)$', 1)"
@@ -103,3 +105,28 @@ SELECT out_path, row_number() OVER (PARTITION BY out_path ORDER BY number NULLS
 FROM (SELECT DISTINCT path, page_no FROM doc_pages) JOIN named USING (path)
 WHERE out_path NOT IN (SELECT out_path FROM refused)"""
 )
+
+SCORE_NAME_SLICES_SQL = (
+    "WITH "
+    + DOCS_CTE
+    + """,
+slices AS (
+  SELECT dir, p1, p2, stem[p1:p2] AS text, regexp_replace(stem[p1:p2], '[^\\p{L}\\p{N}_-]', '_', 'g') AS name
+  FROM docs, range(1, 200) AS a(p1), range(1, 200) AS b(p2) WHERE p1 <= p2 AND p2 <= length(stem)
+),
+groups AS (SELECT dir, p1, p2, text, name, count(*) AS n FROM slices GROUP BY ALL),
+named AS (SELECT *, count(*) OVER (PARTITION BY dir, p1, p2, name) AS alike FROM groups)
+SELECT p1::INTEGER AS p1, p2::INTEGER AS p2, ((SELECT count(*) FROM docs) - sum(n))::BIGINT AS n_skipped, count(*) AS n_groups,
+       coalesce(sum(n) FILTER (n > 1), 0)::BIGINT AS n_merged, max(n) AS largest, count(*) FILTER (alike > 1) AS n_colliding
+FROM named GROUP BY p1, p2 HAVING max(n) > 1"""
+)
+
+MERGED_DOCUMENT_TERM_INDEX_SQL = f"""
+WITH hits AS ({MATCH_TERMS_SQL}),
+{GROUPS_CTE},
+numbered AS (
+  SELECT out_path, path, page_no, row_number() OVER (PARTITION BY out_path ORDER BY path, page_no) AS out_page_no
+  FROM (SELECT DISTINCT path, page_no FROM doc_pages) JOIN named USING (path)
+)
+SELECT out_path, term, count(*) AS n_pages, string_agg(out_page_no::VARCHAR, ', ' ORDER BY out_page_no) AS pages
+FROM hits JOIN numbered USING (path, page_no) GROUP BY out_path, term"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import rotation as R
+from folio.operators.consensus import consensus
 from folio.session import scratch_dir
+from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
 
 
@@ -38,3 +40,13 @@ def apply_rotation_log(spark: SparkSession, root: str, out_dir: str | None = Non
     log = read_table(spark, root, "rotation_log")
     run = run_rotation_fix(pages, log, out_dir or scratch_dir(spark, "rotation-fix"))
     return run.corrected
+
+
+def rotation_consensus(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """``(path, n_reviews, angle, probability)``: the turn each reviewed document most probably needs.
+
+    The run report ``reviewers`` under ``out_dir`` says how reliable each reviewer is.
+    """
+    found, reviewers = consensus(read_table(spark, root, "rotation_log"))
+    write_run_reports({"reviewers": reviewers}, out_dir or scratch_dir(spark, "rotation-consensus"))
+    return found

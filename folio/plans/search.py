@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.text import normalize_search_text as search_form
 from folio.operators import search as S
 from folio.operators.assemble import write_documents
+from folio.operators.misreads import misread_hits
 from folio.operators.pages import distinct_pages
 from folio.session import checkpoint_dir, scratch_dir
 from folio.sinks.reports import write_run_reports
@@ -158,3 +159,8 @@ def term_search_print_batches(spark: SparkSession, root: str, out_dir: str | Non
     terms = terms_from_lines(read_table(spark, root, "search_terms"))
     out = out_dir or scratch_dir(spark, "term-search")
     return run_term_search(load_pages(spark, root), terms, out_dir=out).batches
+
+
+def misread_term_hits(spark: SparkSession, root: str) -> DataFrame:
+    """``(term, path, page_no, found)``: pages that a search misses because one character of the term was misread."""
+    return misread_hits(load_pages(spark, root), S.dictionary(load_terms(spark, root)))
