@@ -15,7 +15,7 @@ ALPHA = 0.05
 #: Characters that behave alike in credential formats are one symbol.
 _CLASSES = (("0", "0123456789"), ("a", "abcdef"), ("g", "ghijklmnopqrstuvwxyz"), ("A", "ABCDEF"), ("G", "GHIJKLMNOPQRSTUVWXYZ"))
 _SYMBOL = {ord(c): symbol for symbol, characters in _CLASSES for c in characters}
-_SIZE = {symbol: len(characters) for symbol, characters in _CLASSES}
+_LOG_SIZE = {symbol: math.log(len(characters)) for symbol, characters in _CLASSES}
 _N_SYMBOLS = len(_CLASSES) + 7
 _STOP = "stop"
 
@@ -42,6 +42,7 @@ class Automaton:
                 state = self.next[state][symbol]
             self.counts[state][_STOP] = self.counts[state].get(_STOP, 0) + 1
         self._merge_states()
+        self._step = self._steps()
 
     def _compatible(self, a: int, b: int) -> bool:
         pairs = [(a, b)]
@@ -83,12 +84,24 @@ class Automaton:
                 self.next[parent][symbol] = same
                 self._fold(same, state)
 
+    def _steps(self) -> list[tuple[dict[str, tuple[float, int]], float]]:
+        """For each state what every symbol seen there adds to a likelihood and where it leads, and what others add."""
+        steps = []
+        for counts, onward in zip(self.counts, self.next):
+            total = math.log(sum(counts.values()) + 0.1 * _N_SYMBOLS)
+            seen = {x: (math.log(n + 0.1) - total - _LOG_SIZE.get(x, 0.0), onward.get(x, 0)) for x, n in counts.items()}
+            steps.append((seen, math.log(0.1) - total))
+        return steps
+
     def log_likelihood(self, text: str) -> float:
         """The natural logarithm of the probability of ``text``, each symbol's characters being equally likely."""
         state, total = 0, 0.0
         for symbol in [*text.translate(_SYMBOL), _STOP]:
-            counts = self.counts[state]
-            share = (counts.get(symbol, 0) + 0.1) / (sum(counts.values()) + 0.1 * _N_SYMBOLS)
-            total += math.log(share / _SIZE.get(symbol, 1))
-            state = self.next[state].get(symbol, 0)
+            seen, unseen = self._step[state]
+            if symbol in seen:
+                added, state = seen[symbol]
+                total += added
+            else:
+                total += unseen - _LOG_SIZE.get(symbol, 0.0)
+                state = 0
         return total

@@ -90,9 +90,12 @@ def mix_sources(
     """
     sized = docs.select("doc_id", "source", "text")
     rates = stored(source_rates(sized, weights, temperature, epochs), "source-rates").withColumnRenamed("source", "_of")
-    times = repetitions(F.col("rate"), seed, F.col("doc_id"), F.col("text"))
-    drawn = docs.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("_of"))).withColumn("_times", times)
-    copies = drawn.where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    placed = copies.withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
+    # Packed, so that no column of the documents can clash with those made here.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"]).alias("document")
+    doc_id, text, source = (F.col(f"document.{c}") for c in ("doc_id", "text", "source"))
+    times = repetitions(F.col("rate"), seed, doc_id, text)
+    drawn = docs.select(row).join(rates, source.eqNullSafe(F.col("_of"))).withColumn("_times", times)
+    copies = drawn.where("_times > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("copy"))
+    placed = copies.withColumn("_place", F.xxhash64(F.lit(seed + 1), doc_id, text, "copy"))
     shuffled = placed.repartition(shuffle_partitions(docs.sparkSession), "_place").sortWithinPartitions("_place")
-    return shuffled.drop("_of", "rate", "_times", "_place")
+    return shuffled.select("document.*", "copy")

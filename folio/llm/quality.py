@@ -120,10 +120,11 @@ def judged(docs: DataFrame, rules: tuple = RULES) -> DataFrame:
     name of a count or verdict are replaced. A null text counts as empty, which fails.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words"]
-    counted = with_counts(docs).drop("words")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in {*names, "base_failed", "kept"}]
+    counted = with_counts(docs.select(F.struct(*others).alias("document"), "text"))
     verdicts = counted.withColumn("base_failed", ~_within(BASE_RULES))
-    others = [c for c in docs.columns if c not in {*names, "base_failed", "kept", "words", "lines"}]
-    return verdicts.select(*others, *names, "base_failed", (~F.col("base_failed") & _within(rules)).alias("kept"))
+    kept = (~F.col("base_failed") & _within(rules)).alias("kept")
+    return verdicts.select("document.*", *names, "base_failed", kept)
 
 
 def keep_good(docs: DataFrame, rules: tuple = RULES) -> DataFrame:

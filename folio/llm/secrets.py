@@ -9,7 +9,11 @@ characters is a secret too where the first explains it far better than the secon
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from heapq import nsmallest
+from itertools import accumulate
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +27,10 @@ from folio.session import ship_package
 EXAMPLES = 2000
 #: How much more likely, as a natural logarithm, a string must be as a credential than as anything else.
 MARGIN = 12.0
-#: Shorter strings are no candidates; longer ones than the second number are no examples.
-CANDIDATE_CHARACTERS, EXAMPLE_CHARACTERS = 16, 128
+#: Shorter strings are no candidates, as no assigned value is shorter; of longer examples only so many characters are learned.
+CANDIDATE_CHARACTERS, EXAMPLE_CHARACTERS = 6, 128
+#: Ordinary strings that each document offers as examples.
+ORDINARY_OFFERED = 4
 
 KINDS = ("assign", "access", "hex", "format")
 _ASSIGN = re.compile(
@@ -32,9 +38,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
-_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{CANDIDATE_CHARACTERS},}}")
-#: Examples of what credentials are told from.
-_ORDINARY = re.compile("[A-Za-z]{8,}")
+#: Every character that an assigned value may have; a full stop at the end is taken for the sentence's.
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{CANDIDATE_CHARACTERS - 1},}}[A-Za-z0-9+/_=-]")
+_REMEMBERED = 300_000
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("order", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
 
 
@@ -46,36 +52,48 @@ def known_secrets(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def _candidates(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Strings that mix digits and letters and touch no known secret, like them."""
-    found, rest = [], iter([*known, (len(text), 0, len(text), "")])
-    start, _, end, _ = next(rest)
-    for m in _CANDIDATE.finditer(text):
-        while end <= m.start() and start < len(text):
-            start, _, end, _ = next(rest)
-        value = m[0]
-        if m.end() <= start and re.search("[0-9]", value) and re.search("[A-Za-z]", value):
-            found.append((m.start(), 3, m.end(), value))
-    return found
-
-
 class Formats:
     """What credentials look like beside ordinary strings, learned from examples of both."""
 
     def __init__(self, credentials: list[str], ordinary: list[str]):
         self._credential, self._ordinary = Automaton(credentials), Automaton(ordinary)
+        self._known: dict[str, bool] = {}
 
     def margin(self, text: str) -> float:
         """How much likelier ``text`` is as a credential, as a natural logarithm."""
         return self._credential.log_likelihood(text) - self._ordinary.log_likelihood(text)
 
 
+    def match(self, text: str) -> bool:
+        """Whether ``text`` is a secret by its format. Most strings come again, so verdicts are remembered."""
+        if text not in self._known:
+            if len(self._known) >= _REMEMBERED:
+                self._known.clear()
+            self._known[text] = self.margin(text) >= MARGIN
+        return self._known[text]
+
+
 def secrets_in(text: str, formats: Formats | None) -> list[tuple[int, int, int, str]]:
-    """All secrets of ``text``, sorted: the known ones and, given ``formats``, those recognised by format."""
+    """All secrets of ``text``, sorted: the known ones and, given ``formats``, those recognised by format.
+
+    Every string of credential characters is judged. One that only repeats a part of a known secret
+    is left out; one that goes beyond it is not.
+    """
     known = known_secrets(text)
     if formats is None:
         return known
-    return sorted(known + [c for c in _candidates(text, known) if formats.margin(c[3]) >= MARGIN])
+    recognised = {value for value in set(_CANDIDATE.findall(text)) if formats.match(value)}
+    if not recognised:
+        return known
+    # Known secrets of one kind don't overlap, so for each place the furthest end before it tells whether one spans it.
+    starts, ends = [s[0] for s in known], list(accumulate((s[2] for s in known), max))
+    found = []
+    for m in _CANDIDATE.finditer(text):
+        if m[0] in recognised:
+            before = bisect_right(starts, m.start())
+            if not before or ends[before - 1] < m.end():
+                found.append((m.start(), 3, m.end(), m[0]))
+    return sorted(known + found)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -91,16 +109,19 @@ def learn_formats(docs: DataFrame) -> Formats | None:
     """Formats learned from the known secrets of all ``docs``; None where there are none.
 
     The automata are fitted to at most :data:`EXAMPLES` distinct credentials and as many ordinary
-    words, each document offering its first; which ones is decided by their hashes.
+    strings, of which each document offers a few; which ones is decided by their hashes.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = set()
             for text in _decoded(batch.column(1)):
-                found |= {(True, secret[3]) for secret in known_secrets(text)}
-                found |= {(False, word[0]) for word in [_ORDINARY.search(text)] if word}
-            short = sorted(x for x in found if len(x[1]) <= EXAMPLE_CHARACTERS)
+                credentials = {secret[3] for secret in known_secrets(text)}
+                ordinary = {word for word in _CANDIDATE.findall(text) if not any(c in word or word in c for c in credentials)}
+                found |= {(True, value[:EXAMPLE_CHARACTERS]) for value in credentials}
+                offered = nsmallest(ORDINARY_OFFERED, ordinary, key=lambda word: crc32(word.encode()))
+                found |= {(False, value[:EXAMPLE_CHARACTERS]) for value in offered}
+            short = sorted(found)
             columns = [pa.array([x[0] for x in short], pa.bool_()), pa.array([x[1] for x in short], pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["credential", "value"])
 

@@ -19,7 +19,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -52,7 +52,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes * 2 > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, doc_id: Column | str = "doc_id") -> DataFrame:
     """``(doc_id, code)``: the fingerprint of each document, as a signed long. Null text has no words."""
     ship_package(docs.sparkSession)
 
@@ -63,7 +63,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             )
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "code"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    key = F.col(doc_id) if isinstance(doc_id, str) else doc_id
+    rows = docs.select(key.cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(run, "doc_id long, code long")
 
 
@@ -206,12 +207,24 @@ def near_duplicate_groups(
 def keep_one_of_each_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``docs`` without near duplicates: of each group only the document with the smallest id stays.
+    """``docs`` without near duplicates: one document of each group stays, that with the smallest id.
 
-    Rows repeating a ``doc_id`` are one document, of which one row stays. Rows without a
-    ``doc_id`` cannot be told apart and all stay.
+    Documents without a ``doc_id`` are compared like all others and stay only where a group has
+    nothing else. Different texts under one ``doc_id`` are different documents; of rows alike in id
+    and text one stays.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle_words, distance)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    row = F.xxhash64("doc_id", "text")
+    codes = stored(fingerprints(docs, shingle_words, row).withColumnRenamed("doc_id", "row"), "row-fingerprints")
+    texts = codes.select("code").distinct()
+    groups = connected_components(code_links(texts.select(F.col("code").alias("id"), "code"), distance))
+    labelled = texts.join(groups, texts["code"] == groups["node"], "left").select("code", F.coalesce("component", "code").alias("component"))
+    ids = docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    rows = codes.groupBy("row", "code").agg(F.count(F.lit(1)).alias("n")).join(labelled, "code").join(ids, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "n")).alias("first")
+    kept = stored(rows.groupBy("component").agg(first).select("first.row", "first.n"), "kept-rows")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), row.alias("row")).join(kept, "row")
+    once = packed.where("n = 1").select("document.*")
+    if kept.where("n > 1").isEmpty():
+        return once
+    # Only rows that repeat another one are shuffled to drop the copies.
+    return once.unionByName(packed.where("n > 1").dropDuplicates(["row"]).select("document.*"))

@@ -102,8 +102,8 @@ def id_counts(tokens: DataFrame, tokenizer_json: str) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), width), minlength=n)
+            ids = b"".join(batch.column(0).to_pylist())
+            total += np.bincount(np.frombuffer(ids, width), minlength=n)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "n"])
 
     counted = tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
