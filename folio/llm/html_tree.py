@@ -16,8 +16,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 #: where their content is raw text, and nothing elsewhere.
 _RAW = frozenset("script style title textarea iframe noscript".split())
 HIDDEN = _RAW | frozenset("head template svg select object canvas audio video annotation annotation-xml".split())
-_END_OF = {tag: re.compile(rf"</{tag}(?![A-Za-z0-9-])[^>]*>", re.IGNORECASE) for tag in HIDDEN}
-_END_OF["head"] = re.compile(r"</head\s*>|(?=<body[\s>])", re.IGNORECASE)
+_END_OF = {tag: re.compile(rf"</{tag}(?![A-Za-z0-9-])[^>]*>", re.IGNORECASE) for tag in _RAW}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line of text.
 _INLINE = frozenset(
@@ -53,6 +52,29 @@ def _tokens(attributes: str) -> str:
     return " ".join(unescape(v) for name, v in values if name in ("class", "id", "role", "itemprop", "data-main")).lower()
 
 
+def _end_of_hidden(html: str, at: int, tag: str) -> int | None:
+    """Where a hidden element ends whose content starts at ``at``; None if it is never closed.
+
+    Elements of its sort may lie inside it, and the raw text of scripts and styles is no markup.
+    """
+    if tag in _RAW:
+        end = _END_OF[tag].search(html, at)
+        return end and end.end()
+    open_ = 1
+    while m := _TOKEN.search(html, at):
+        at, name = m.end(), (m[2] or m[5] or "").lower()
+        closes = bool(m[1] or m[4])
+        if name == tag:
+            open_ += -1 if closes else not m[0].endswith("/>")
+            if not open_:
+                return at
+        elif tag == "head" and name == "body" and not closes:
+            return m.start()
+        elif name in _RAW and not closes:
+            at = _end_of_hidden(html, at, name) or len(html)
+    return None
+
+
 def parse(html: str) -> list[Node]:
     """The nodes of a page, parents before children and all in page order; the first is the page itself.
 
@@ -102,9 +124,9 @@ def parse(html: str) -> list[Node]:
                 close(depth)
             continue
         if tag in HIDDEN:
-            end = _END_OF[tag].search(html, at)
+            end = None if m[0].endswith("/>") and tag not in _RAW else _end_of_hidden(html, at, tag)
             if end is not None:
-                at = end.end()
+                at = end
             elif tag in _RAW:
                 at = len(html)
             continue

@@ -1,7 +1,8 @@
 """Labelled pages to learn from: layouts put together at random, whose main text is marked.
 
 All pages and their texts are made up. An element with the attribute ``data-main="main-text"``
-holds main text, everything else on the page is furniture.
+holds main text, everything else on the page is furniture. On many pages the names of elements tell
+nothing, as with generated, layout or foreign ones, so only the text, its links and its place do.
 """
 
 from __future__ import annotations
@@ -32,6 +33,17 @@ _MAIN = (
 )
 
 
+#: Share of pages without telling names, and beginnings of names that such pages use.
+UNNAMED_PAGES = 0.5
+_UNTELLING = "css- sc- col-md- jss box- _ w- contenido inhalt cuerpo bloque spalte zone caja".split()
+
+
+def _untelling(random: Random) -> str:
+    """An attribute that says nothing about what an element holds, or none."""
+    name = random.choice(_UNTELLING) + random.choice(["", str(random.randint(1, 99)), random.choice(_SYLLABLES)])
+    return random.choice(["", f' class="{name}"', f' class="{name}"', f' id="{name}"'])
+
+
 def _words(random: Random, n: int) -> str:
     words = ("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(n))
     text = " ".join(w + random.choice(["", "", "", "", "", ",", "."]) for w in words)
@@ -44,13 +56,16 @@ def _links(random: Random, n: int) -> str:
     return f"<ul>{links}</ul>" if item.startswith("<li") else links
 
 
-def _furniture(random: Random, sort: str) -> str:
+def _furniture(random: Random, sort: str, named: bool = True) -> str:
     names, tags = FURNITURE[sort]
     tag, name = random.choice(tags.split()), random.choice(names.split())
     # An element that says by itself what it is often has no name.
     plain = tag in ("nav", "header", "footer", "aside", "form") and random.random() < 0.5
     attributes = "" if plain else f' {random.choice(["class", "class", "id"])}="{name}"'
-    paragraph = lambda low, high: f"<p>{_words(random, random.randint(low, high))}</p>"
+    # Without a name only short or linked text can be told from an article, so long furniture keeps its name.
+    unnamed = not named and sort in ("menu", "share", "header", "footer", "sidebar", "form")
+    attributes, most = (_untelling(random), 8) if unnamed else (attributes, 60)
+    paragraph = lambda low, high: f"<p>{_words(random, random.randint(low, max(low, min(high, most))))}</p>"
     if sort in ("menu", "share"):
         inside = _links(random, random.randint(3, 12))
     elif sort == "comments":
@@ -61,14 +76,16 @@ def _furniture(random: Random, sort: str) -> str:
     elif sort == "sidebar":
         inside = f"<h3>{_words(random, 2)}</h3>" + random.choice([_links(random, 5), paragraph(5, 40), paragraph(3, 25) * 2])
     else:
-        inside = random.choice([_words(random, random.randint(2, 30)), paragraph(2, 40), f"&copy; {_words(random, 8)}"])
+        inside = random.choice([_words(random, random.randint(2, min(30, most))), paragraph(2, 40), f"&copy; {_words(random, 8)}"])
+    if tag == "p" and "<" in inside:
+        tag = "div"  # a paragraph can't hold other blocks
     return f"<{tag}{attributes}>{inside}</{tag}>"
 
 
-def _main_text(random: Random) -> str:
+def _main_text(random: Random, named: bool) -> str:
     parts = [f"<h1{_MARK}>{_words(random, random.randint(2, 12))}</h1>"] if random.random() < 0.9 else []
     for _ in range(random.choice([1, 2, 3, 5, 8, 14])):
-        text, sort = _words(random, random.choice([1, 3, 8, 20, 50, 90, 160])), random.random()
+        text, sort = _words(random, int(2 ** random.uniform(0, 7.5))), random.random()
         if sort < 0.7:
             parts.append(f"<p{_MARK}>{text}</p>")
         elif sort < 0.78:
@@ -84,17 +101,18 @@ def _main_text(random: Random) -> str:
         else:
             parts.append(f"<pre{_MARK}>{text}</pre>")
         if random.random() < 0.08:
-            parts.append(_furniture(random, random.choice(["advert", "share", "sidebar", "form", "notice"])))
+            parts.append(_furniture(random, random.choice(["advert", "share", "sidebar", "form", "notice"]), named))
     return "".join(parts)
 
 
 def labelled_page(seed: int) -> str:
     """The HTML of one made-up page; the same seed gives the same page."""
     random = Random(seed)
-    some = lambda sorts, most: "".join(_furniture(random, random.choice(sorts)) for _ in range(random.randint(0, most)))
-    start = random.choice(_MAIN)
+    named = random.random() >= UNNAMED_PAGES
+    some = lambda sorts, most: "".join(_furniture(random, random.choice(sorts), named) for _ in range(random.randint(0, most)))
+    start = random.choice(_MAIN) if named else f"<div{_untelling(random)}>" * random.choice([1, 1, 2, 3])
     end = "".join(f"</{tag.split()[0].strip('<>')}>" for tag in reversed(start.replace("><", "> <").split("> ")))
-    main = start + _main_text(random) + some(["share", "comments", "sidebar"], 1) + end
+    main = start + _main_text(random, named) + some(["share", "comments", "sidebar"], 1) + end
     before = some(["menu", "header"], 3) + some(["advert", "notice", "form", "sidebar"], 2)
     after = some(["comments", "sidebar", "form", "advert"], 3) + some(["footer", "menu", "notice"], 2)
     wrap = random.choice(["{}{}{}", "<div class='wrapper'>{}{}{}</div>", "{}<div class='row'>{}{}</div>", "<div id='page'>{}{}</div>{}"])

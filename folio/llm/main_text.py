@@ -3,12 +3,13 @@
 A model trained on labelled layouts tells for every block, and for every run of text in one, how
 likely it holds main text, from its subtree's size and link density, the words in its attributes,
 its depth and its siblings. These votes can contradict each other, a paragraph being kept inside a
-dropped sidebar. Decoding settles them for the page as a whole: among all choices in which
-whatever lies in a dropped block is dropped too, it takes the one with the greatest sum of votes.
+dropped sidebar. Decoding settles them for the page as a whole: among all choices without such a
+contradiction it takes the one with the greatest sum of votes.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,24 +26,24 @@ from folio.llm.layouts import MARK, labelled_page
 from folio.session import ship_package
 
 #: Labelled pages that the trees are fitted to, and the size of the model.
-FIT_PAGES, TREES, DEPTH, RATE = 400, 40, 5, 0.3
+FIT_PAGES, TREES, DEPTH, RATE = 500, 60, 5, 0.3
 PAGES_AT_ONCE = 100
 
 #: Parts of class, id and role names that tell main text from each sort of furniture.
 NAMES = (
     "content article post entry story main text body",
-    "nav menu breadcrumb",
+    "nav navbar navigation topnav menu breadcrumb",
     "header masthead banner topbar brand logo",
     "footer copyright colophon bottom legal",
-    "side related widget recommend popular more",
+    "side right-col related widget recommend popular more",
     "cookie consent notice alert popup modal gdpr message paywall overlay",
-    "ad ads advert sponsor promo",
+    "ad ads adsense advert sponsor promo",
     "form newsletter subscri signup search login",
     "comment discuss response repl disqus",
     "share social tags tools",
 )
 _NAMES = [re.compile(rf"(?<![a-z])(?:{'|'.join(n if len(n) > 3 else n + '(?![a-z])' for n in names.split())})") for names in NAMES]
-_TAGS = ("article main", "nav menu", "header", "footer", "aside", "form button fieldset", "p pre blockquote", "h1 h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tbody tr td th", "div section", "")
+_TAGS = ("article main", "nav menu", "header", "footer", "aside", "form button fieldset", "p pre blockquote", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tbody tr td th", "div section", "")
 _TAG = {tag: i for i, tags in enumerate(_TAGS) for tag in (tags.split() or [""])}
 _TAG_ROWS = np.eye(len(_TAGS)).tolist()
 #: Elements that say what they hold without a name.
@@ -69,6 +70,13 @@ def features(nodes: list[Node]) -> np.ndarray:
         size[parent] += size[i]
         linked[parent] += linked[i]
         runs[parent] += runs[i]
+    # The longest run of text directly in a block or in a block of it.
+    longest = [0 if node.tag else len(node.text) for node in nodes]
+    for level in range(2):
+        inside = longest.copy()
+        for i in range(1, n):
+            inside[nodes[i].parent] = max(inside[nodes[i].parent], longest[i])
+        longest = inside
     rows, total, above = [], max(size[0], 1), []
     for i, node in enumerate(nodes):
         parent = max(node.parent, 0)
@@ -88,6 +96,10 @@ def features(nodes: list[Node]) -> np.ndarray:
                 children[parent],
                 place[i] / max(children[parent], 1),
                 size[i] / max(size[parent], 1),
+                size[parent] / total,
+                linked[parent] / max(size[parent], 1),
+                size[parent] / max(runs[parent], 1),
+                longest[parent] / total,
                 _TAG.get(nodes[parent].tag, len(_TAGS) - 2),
             )
         )
@@ -118,15 +130,25 @@ def fit_trees(pages: int = FIT_PAGES) -> BoostedTrees:
 
 
 def decode(nodes: list[Node], votes: list[float]) -> list[bool]:
-    """Which nodes to keep: the choice with the greatest sum of votes in which no kept node lies in a dropped one."""
+    """Which nodes to keep: the choice with the greatest sum of votes that doesn't contradict itself.
+
+    No kept node lies in a dropped one, and a kept block holds a kept run of text.
+    """
     keep, drop = list(votes), [-vote for vote in votes]
-    for i in range(len(nodes) - 1, 0, -1):
-        parent = nodes[i].parent
-        keep[parent] += max(keep[i], drop[i])
-        drop[parent] += drop[i]
+    # For each block the child that loses least by being kept, and what that gains.
+    best, gain = [-1] * len(nodes), [-math.inf] * len(nodes)
+    for i in range(len(nodes) - 1, -1, -1):
+        if nodes[i].tag:
+            keep[i] += min(gain[i], 0)
+        parent, more = nodes[i].parent, keep[i] - drop[i]
+        if i:
+            keep[parent] += max(keep[i], drop[i])
+            drop[parent] += drop[i]
+            if more >= gain[parent]:
+                best[parent], gain[parent] = i, more
     kept = [keep[0] > drop[0]]
     for i in range(1, len(nodes)):
-        kept.append(keep[i] > drop[i] and kept[nodes[i].parent])
+        kept.append(kept[nodes[i].parent] and (keep[i] > drop[i] or best[nodes[i].parent] == i))
     return kept
 
 

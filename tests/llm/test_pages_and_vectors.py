@@ -5,13 +5,15 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import itertools
 import os
+import random
 
 import numpy as np
 import pytest
 
 from folio.llm import captures, main_text, neighbours
-from folio.llm.html_tree import parse
+from folio.llm.html_tree import Node, parse
 from folio.llm.layouts import labelled_page
 
 
@@ -47,6 +49,39 @@ def test_decoding_never_keeps_inside_a_dropped_block(trees):
         assert all(kept[node.parent] for node, k in list(zip(nodes, kept))[1:] if k)
 
 
+def test_decoding_equals_trying_every_choice():
+    choose = random.Random(13)
+    for _ in range(150):
+        nodes = [Node("html", "", -1)]
+        for _ in range(choose.randrange(1, 9)):
+            blocks = [i for i, node in enumerate(nodes) if node.tag]
+            nodes.append(Node(choose.choice(["div", "", ""]), "", choose.choice(blocks), "x"))
+        votes = [choose.uniform(-3, 3) for _ in nodes]
+
+        def consistent(kept):
+            inside = lambda i: any(k and node.parent == i for k, node in zip(kept, nodes))
+            return all(not k or ((i == 0 or kept[nodes[i].parent]) and (not nodes[i].tag or inside(i))) for i, k in enumerate(kept))
+
+        total = lambda kept: sum(vote if k else -vote for vote, k in zip(votes, kept))
+        choices = [c for c in itertools.product([False, True], repeat=len(nodes)) if consistent(c)]
+        assert tuple(main_text.decode(nodes, votes)) == max(choices, key=total)
+
+
+@pytest.mark.parametrize("around", ["<div class='css-3'>{}</div>", "<div class='contenido'>{}</div>", "<div id='page'><div class='col-md-8'>{}</div></div>", "<article>{}</article>"])
+def test_an_article_is_found_whatever_its_container_is_called(trees, around):
+    # A made-up article of eight long paragraphs.
+    lines = ["A river", *(f"{'the river runs to the sea and the boats follow it slowly, ' * 4}{i}" for i in range(8))]
+    inside = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    html = f"<header><a href='/'>Logo</a></header><nav><ul><li><a href='/a'>Home</a></li></ul></nav>{around.format(inside)}<footer>&copy; us</footer>"
+    assert next(main_text.main_texts([html], trees)) == "\n".join(lines)
+
+
+def test_hidden_elements_hide_all_that_lies_in_them():
+    assert runs("<svg><svg>x</svg>y</svg>z") == ["z"]
+    assert runs("<head><script>'</head>'</script>t</head>b<select><option>o</select>c") == ["bc"]
+    assert runs("<head><title>t</title><body>b<svg/>c") == ["bc"]
+
+
 def test_main_text_of_a_page_and_of_odd_rows(spark, trees):
     # A made-up page with every sort of furniture around two paragraphs.
     words = "the river runs to the sea and the boats follow it slowly through the long afternoon"
