@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 
-#: White space that only the careful cut gets right, and a full stop or comma that may continue a run of signs.
-_RUN_OF_SPACE = re.compile(r"\s\s| \Z|\0")
-_RUN_OF_SIGNS = re.compile(r"[\W_][.,] ")
+#: White space other than a space or line feed, and a full stop or comma that may continue a run of signs.
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+_RUN_OF_SIGNS = re.compile(r"[.,](?<=[\W_].) ")
+#: White space that only the careful cut gets right, beside the other sorts and a space at the end.
+_RUNS_OF_SPACE = ("  ", "\n\n", " \n", "\n ", "\0")
 _CUT = re.compile(r"(?= \S)")
 _CHARACTERS_AT_ONCE = 1 << 20
 
 
 def split_between_pre_tokens(text: str) -> list[str]:
     """``text`` cut at least before every space that a visible character follows, and only between pre-tokens."""
-    if _RUN_OF_SPACE.search(text):
+    if any(run in text for run in _RUNS_OF_SPACE) or text.endswith(" ") or _OTHER_SPACE.search(text):
         return _CUT.split(text)
     if not _RUN_OF_SIGNS.search(text):
         text = text.replace(". ", "\0. ").replace(", ", "\0, ")
@@ -45,7 +48,7 @@ class ChunkEncoder:
             cut = [split_between_pre_tokens(text) for text in some]
             if len(self._known) > self._limit:
                 self._known.clear()
-            new = list(set().union(*cut).difference(self._known))
+            new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(cut))))
             self._known.update(zip(new, self._encode(new)))
             yield from (b"".join(map(self._known.__getitem__, chunks)) for chunks in cut)
 
