@@ -106,7 +106,7 @@ def _with_binary(docs: DataFrame, source: str, target: str, model: bytes, patter
         bpe = _byte_bpe(model, pattern)
         for batch in in_small_batches(batches):
             values = (v.as_py() or b"" for v in batch.column(batch.num_columns - 1))
-            made = bpe.encode(v.decode("utf-8", "replace") for v in values) if encoding else map(bpe.decode, values)
+            made = bpe.encode(values) if encoding else map(bpe.decode, values)
             arrays = [*batch.columns[:-1], pa.array(list(made), pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names[:-1], target])
 

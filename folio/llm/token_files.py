@@ -83,7 +83,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Dat
         encode = _encoder(tokenizer_json)
         end = np.array([end_id], width).tobytes()
         for batch in in_small_batches(batches):
-            packed = encode((t.as_py() or b"").decode("utf-8", "replace") for t in batch.column(3))
+            packed = encode(t.as_py() or b"" for t in batch.column(3))
             ids = [np.frombuffer(p, "<u4").astype(width).tobytes() + end for p in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], ["part", "row", "doc_id", "ids"])
 
