@@ -66,8 +66,8 @@ class ByteBpe:
         self._packed = {token: array("I", [i]).tobytes() for i, token in enumerate(self._bytes)}
         self.encode = ChunkEncoder(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        parts = [[p.encode("utf-8") for p in self._split.findall(chunk)] for chunk in chunks]
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        parts = [[p.encode("utf-8") for p in self._split.findall(chunk.decode("utf-8"))] for chunk in chunks]
         # A pre-token that is itself in the vocabulary is that token, whatever the merges would give.
         rest = list({p for some in parts for p in some if p not in self._packed})
         merged = self._pieces.encode([p.decode("latin-1").translate(_TO_CHARACTERS) for p in rest], num_threads=1)

@@ -49,6 +49,9 @@ def _meetings() -> np.ndarray:
 
 _KINDS, _MEETINGS = _kinds(), _meetings()
 
+#: How chunks begin that are cut off from any text before them: a space and something surely visible.
+WORD_STARTS = frozenset(bytes((0x20, byte)) for byte in range(256) if _KINDS[byte] >= _LETTER and byte != 0xE1)
+
 
 def cuts_between_pre_tokens(text: bytes) -> np.ndarray:
     """For each byte of the UTF-8 ``text``, whether to cut before it; every such place lies between two pre-tokens."""
@@ -75,7 +78,7 @@ class ChunkEncoder:
     remembered; beyond it the memory is emptied and filled again, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], limit: int = 400_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, texts: Iterable[bytes]) -> Iterator[bytes]:
@@ -100,7 +103,7 @@ class ChunkEncoder:
         if len(self._known) > self._limit:
             self._known.clear()
         new = [chunk for chunk in chunks if chunk not in self._known]
-        self._known.update(zip(new, self._encode([chunk.decode("utf-8") for chunk in new])))
+        self._known.update(zip(new, self._encode(new)))
         return pa.array([self._known[chunk] for chunk in chunks], pa.large_binary())
 
 

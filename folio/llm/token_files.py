@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from folio.llm import rans
-from folio.llm.chunks import ChunkEncoder, in_small_batches
+from folio.llm.chunks import WORD_STARTS, ChunkEncoder, in_small_batches
 from folio.session import ship_package, shuffle_partitions
 
 END_ID = 0
@@ -53,16 +54,18 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
     # A token's string has one character for each of its bytes.
     lengths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(size)])
 
-    def encode(chunks: list[str]) -> list[bytes]:
+    def encode(chunks: list[bytes]) -> list[bytes]:
         """The ids of each chunk. One long text costs far less than its chunks, so those that may follow another are joined."""
-        joined = [chunk for chunk in chunks if chunk[:1] == " " and chunk[1:2].strip()]
-        alone = list(set(chunks).difference(joined))
-        encoded = tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        follow = [chunk[:2] in WORD_STARTS for chunk in chunks]
+        joined = list(compress(chunks, follow))
+        alone = [chunk for chunk, follows in zip(chunks, follow) if not follows]
+        encoded = tokenizer.encode_batch_fast([chunk.decode("utf-8") for chunk in alone], add_special_tokens=False)
         packed = {chunk: np.array(e.ids, "<u4").tobytes() for chunk, e in zip(alone, encoded)}
         for at in range(0, len(joined), _JOINED_CHUNKS):
             some = joined[at : at + _JOINED_CHUNKS]
-            ids = np.array(tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(chunk.encode("utf-8")) for chunk in some])
+            text = b"".join(some).decode("utf-8")
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum(list(map(len, some)))
             cuts = (4 * np.searchsorted(np.cumsum(lengths[ids]), ends, "right")).tolist()
             every = ids.tobytes()
             packed.update(zip(some, (every[a:b] for a, b in zip([0, *cuts], cuts))))
@@ -82,7 +85,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer_json)
         end = np.array([end_id], width).tobytes()
-        for batch in in_small_batches(batches):
+        for batch in in_small_batches(batches, 2000):
             packed = encode(t.as_py() or b"" for t in batch.column(3))
             ids = [np.frombuffer(p, "<u4").astype(width).tobytes() + end for p in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], ["part", "row", "doc_id", "ids"])
