@@ -121,18 +121,27 @@ def print_batches(hit_pages: DataFrame, size: int = BATCH_SIZE, request: Sequenc
     )
 
 
-def hit_documents(pages: DataFrame, hit_pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+# Up to this many hit pages are broadcast to the page scan (a path and a number each).
+BROADCAST_MAX_HIT_PAGES = 200_000
+
+
+def hit_documents(
+    pages: DataFrame, hit_pages: DataFrame, size: int = BATCH_SIZE, broadcast_max: int = BROADCAST_MAX_HIT_PAGES
+) -> DataFrame:
     """``(batch_id, out_page_no, path, page_no, text)``: each print batch as a document of its hit pages, in order.
 
     Batches are numbered as in :func:`print_batches`. Only the narrow keys are numbered; the text
-    joins them once, on the page.
+    joins them once, on the page. ``hit_pages`` are counted first: up to ``broadcast_max`` they are
+    broadcast, so that only the text of hit pages is shuffled.
     """
     batched = batch_pages(hit_pages, size)
     ids = number_rows(batched.select("path", "batch_no").distinct(), ["path", "batch_no"], "batch_id")
     inside = Window.partitionBy("path", "batch_no").orderBy("page_no")  # at most `size` rows
     placed = batched.withColumn("out_page_no", F.row_number().over(inside)).join(ids, ["path", "batch_no"])
-    texts = distinct_pages(pages.select("path", "page_no", "text"))
-    return texts.join(placed, ["path", "page_no"]).select("batch_id", "out_page_no", "path", "page_no", "text")
+    texts = pages.select("path", "page_no", "text")
+    if hit_pages.count() <= broadcast_max:
+        texts = texts.join(F.broadcast(hit_pages.select("path", "page_no")), ["path", "page_no"], "left_semi")
+    return distinct_pages(texts).join(placed, ["path", "page_no"]).select("batch_id", "out_page_no", "path", "page_no", "text")
 
 
 def search_summary(terms: DataFrame, pages: DataFrame, hits: DataFrame) -> DataFrame:
