@@ -7,12 +7,15 @@ the start of a run; texts are padded with a unit that no text holds, so their la
 
 The index is a folder of Parquet tables, one part for each batch of pages added, and adding a batch
 touches no earlier part. Runs are dealt to a fixed number of folders, so a few terms read a few of
-them. Places are kept per block of pages, which bounds every list whatever a run's frequency.
+them. Places count on from page to page and are kept as the distances between them, in as few bytes
+as each needs, so the index takes about two bytes for each unit of text. They are kept per block of
+pages, which bounds every list whatever a run's frequency.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,14 @@ from pyspark.sql import functions as F
 
 from folio.session import ship_package
 
-#: UTF-16 units of a run, bits of a page's number within its block, and folders that runs are dealt to.
-RUN, BLOCK_BITS, BUCKETS = 4, 12, 32
+#: UTF-16 units of a run, bits of a place within its block, and folders that runs are dealt to.
+RUN, BLOCK_BITS, BUCKETS = 4, 21, 32
+#: Bits of a place within the pages that one task numbers, and within the stretches in which a place's page is looked up.
+_TASK_BITS, _STRETCH_BITS = 40, 12
 #: Half of a surrogate pair, which never stands alone in a text.
 _PADDING = 0xDFFF
 _UNITS_AT_ONCE = 1 << 21
+_PAGES = "path string, page_no int, stext string, page_id long, n_units long"
 
 
 def runs_of(text: str) -> np.ndarray:
@@ -38,19 +44,59 @@ def runs_of(text: str) -> np.ndarray:
     return runs.view(np.int64)
 
 
+def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative ``numbers`` as bytes of seven bits, lowest first, and how many bytes each takes.
+
+    The highest bit of a byte says that its number goes on.
+    """
+    sizes = np.ones(len(numbers), np.int64)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >> bits > 0
+    starts = np.cumsum(sizes) - sizes
+    packed = np.empty(sizes.sum(), np.uint8)
+    for i in range(sizes.max(initial=0)):
+        long = sizes > i
+        packed[starts[long] + i] = (numbers[long] >> 7 * i & 127) | (sizes[long] > i + 1) * 128
+    return packed, sizes
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers that :func:`pack` made ``packed`` from."""
+    data = np.frombuffer(packed, np.uint8).astype(np.int64)
+    starts = np.flatnonzero(np.concatenate(([True], data[:-1] < 128)))
+    within = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    return np.add.reduceat((data & 127) << 7 * within, starts)
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function: ``(path, page_no, stext, task)`` to the same pages with the place where each begins and its units."""
+    at = 0
+    for batch in batches:
+        sizes = np.array([len(text.as_py().encode("utf-16-le")) // 2 for text in batch.column(2)], np.int64)
+        # A free place after each page keeps a term from running on into the next one.
+        starts = at + np.cumsum(sizes + 1) - sizes - 1
+        at += int(sizes.sum()) + len(sizes)
+        ids = (batch.column(3).to_numpy().astype(np.int64) << _TASK_BITS) + starts
+        columns = [*batch.columns[:3], pa.array(ids), pa.array(sizes)]
+        yield pa.RecordBatch.from_arrays(columns, ["path", "page_no", "stext", "page_id", "n_units"])
+
+
 def _places_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function: ``(page_id, stext)`` to ``(run, block, places)``; a place is a page's number in its block and a unit."""
+    """Arrow function: ``(page_id, stext)`` to ``(run, block, places)``; places are packed distances from the block's start on."""
 
     def flush(texts: list[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         sizes = [len(runs) for _, runs in texts]
         ids = np.repeat([page_id for page_id, _ in texts], sizes)
-        runs, blocks = np.concatenate([r for _, r in texts]), ids >> BLOCK_BITS
-        starts = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        places = ((ids & ((1 << BLOCK_BITS) - 1)) << 32) | starts
-        order = np.lexsort((runs, blocks))  # keeps the places of a run in order
+        runs, blocks = np.concatenate([r for _, r in texts]), ids >> BLOCK_BITS  # a page lies whole in the block it begins in
+        places = ids - (blocks << BLOCK_BITS) + np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        order = np.lexsort((places, runs, blocks))
         runs, blocks, places = runs[order], blocks[order], places[order]
         first = np.flatnonzero(np.concatenate(([True], (runs[1:] != runs[:-1]) | (blocks[1:] != blocks[:-1]))))
-        lists = pa.ListArray.from_arrays(np.append(first, len(runs)).astype(np.int32), pa.array(places))
+        steps = np.diff(places, prepend=0)
+        steps[first] = places[first]
+        packed, sizes = pack(steps)
+        ends = np.append(0, np.cumsum(np.add.reduceat(sizes, first))).astype(np.int32)
+        lists = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
         yield pa.RecordBatch.from_arrays([pa.array(runs[first]), pa.array(blocks[first]), lists], ["run", "block", "places"])
 
     held, units = [], 0
@@ -78,17 +124,18 @@ def add_to_index(pages: DataFrame, folder: str, batch: int) -> None:
     """
     spark = pages.sparkSession
     ship_package(spark)
-    pages.withColumn("page_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(f"{folder}/pages/batch={batch}")
+    placed = pages.select("path", "page_no", "stext", F.spark_partition_id()).mapInArrow(_placed, _PAGES)
+    placed.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/pages/batch={batch}")
     numbered = read_pages(spark, folder).where(F.col("batch") == batch)
-    places = numbered.select("page_id", "stext").mapInArrow(_places_of_runs, "run long, block long, places array<long>")
-    # Folders of runs are written by few tasks; those with very frequent runs are split among more.
-    dealt = places.withColumn("bucket", _bucket("run")).hint("rebalance", "bucket").sortWithinPartitions("bucket", "run")
-    dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/runs/batch={batch}")
+    places = numbered.select("page_id", "stext").mapInArrow(_places_of_runs, "run long, block long, places binary")
+    # Each task writes its own part of every folder, as the places are many times the pages and a shuffle would write them twice.
+    dealt = places.withColumn("bucket", _bucket("run")).sortWithinPartitions("bucket", "run")
+    dealt.write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(f"{folder}/runs/batch={batch}")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, page_no, stext, page_id, batch)`` of all indexed pages."""
-    return spark.read.schema("path string, page_no int, stext string, page_id long, batch int").parquet(f"{folder}/pages")
+    """``(path, page_no, stext, page_id, n_units, batch)`` of all indexed pages; ``page_id`` is the place where a page begins."""
+    return spark.read.schema(f"{_PAGES}, batch int").parquet(f"{folder}/pages")
 
 
 def _runs_of_needles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +152,24 @@ def _runs_of_needles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["needle", "size", "n_runs", "at", "run"])
 
 
+def _common_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function: ``(needle, batch, block, lists)`` to ``(needle, batch, place)``, each place where a needle begins.
+
+    ``lists`` are the places of the needle's runs in the block. A run has several lists where a
+    block was indexed in parts.
+    """
+    for batch in batches:
+        found = []
+        for block, lists in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            starts: dict[int, list[np.ndarray]] = {}
+            for one in lists:
+                starts.setdefault(one["at"], []).append(np.cumsum(unpack(one["places"])) - one["at"])
+            found.append(reduce(np.intersect1d, map(np.concatenate, starts.values())) + (block << BLOCK_BITS))
+        rows = pa.array(np.repeat(np.arange(len(found)), [len(places) for places in found]))
+        columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.concatenate([np.empty(0, np.int64), *found]))]
+        yield pa.RecordBatch.from_arrays(columns, ["needle", "batch", "place"])
+
+
 def find_in_index(needles: DataFrame, folder: str, last_batch: int) -> DataFrame:
     """``(needle, path, page_no)``: the pages indexed up to ``last_batch`` whose search text holds a needle.
 
@@ -115,7 +180,7 @@ def find_in_index(needles: DataFrame, folder: str, last_batch: int) -> DataFrame
     ship_package(spark)
     asked = needles.select("needle").where("needle <> ''").distinct()
     asked = asked.mapInArrow(_runs_of_needles, "needle string, size int, n_runs int, at int, run long")
-    indexed = spark.read.schema("run long, block long, places array<long>, batch int, bucket int").parquet(f"{folder}/runs")
+    indexed = spark.read.schema("run long, block long, places binary, batch int, bucket int").parquet(f"{folder}/runs")
     indexed = indexed.where(F.col("batch") <= last_batch)
     buckets = asked.groupBy("size").agg(F.collect_set(_bucket("run")).alias("buckets")).collect()  # a few numbers for each size
     placed = None
@@ -123,9 +188,7 @@ def find_in_index(needles: DataFrame, folder: str, last_batch: int) -> DataFrame
         part = indexed.withColumn("run", F.shiftright("run", 16 * (RUN - size)))
         if size == RUN:
             part = part.where(F.col("bucket").isin(wanted))
-        found = part.join(asked.where(F.col("size") == size), "run").select(
-            "needle", "n_runs", "batch", "block", "at", F.transform("places", lambda p: p - F.col("at")).alias("places")
-        )
+        found = part.join(asked.where(F.col("size") == size), "run").select("needle", "n_runs", "batch", "block", "at", "places")
         placed = found if placed is None else placed.unionByName(found)
     if placed is None:
         return spark.createDataFrame([], "needle string, path string, page_no int")
@@ -133,14 +196,13 @@ def find_in_index(needles: DataFrame, folder: str, last_batch: int) -> DataFrame
     lists = placed.groupBy("needle", "batch", "block").agg(
         F.first("n_runs").alias("n_runs"), F.collect_list(F.struct("at", "places")).alias("lists")
     )
-    # All of a needle's runs must be there before their places are compared. A run has several lists
-    # where a block was indexed in parts.
-    offsets = F.array_distinct(F.transform("lists", lambda x: x["at"]))
-    of = lambda at: F.flatten(F.transform(F.filter("lists", lambda x: x["at"] == at), lambda x: x["places"]))
-    common = F.aggregate(F.slice(offsets, 2, 1 << 30), of(F.get(offsets, F.lit(0))), lambda places, at: F.array_intersect(places, of(at)))
-    whole = lists.where(F.size(offsets) == F.col("n_runs")).withColumn("places", common)
-    numbers = F.array_distinct(F.transform("places", lambda p: F.shiftright(p, 32)))
-    ids = F.transform(numbers, lambda n: F.shiftleft("block", BLOCK_BITS) + n)
-    hits = whole.select("needle", "batch", F.explode(ids).alias("page_id"))
-    keys = read_pages(spark, folder).select("batch", "page_id", "path", "page_no")
-    return hits.join(keys, ["batch", "page_id"]).select("needle", "path", "page_no")
+    # All of a needle's runs must be there before their places are compared.
+    whole = lists.where(F.size(F.array_distinct("lists.at")) == F.col("n_runs")).select("needle", "batch", "block", "lists")
+    places = whole.mapInArrow(_common_places, "needle string, batch int, place long")
+    stretch = lambda place: F.shiftright(place, _STRETCH_BITS)
+    ends = F.col("page_id") + F.col("n_units")
+    pages = read_pages(spark, folder).where("n_units > 0").select(
+        "batch", "path", "page_no", "page_id", ends.alias("end"), F.explode(F.sequence(stretch("page_id"), stretch(ends - 1))).alias("stretch")
+    )
+    hits = places.withColumn("stretch", stretch("place")).join(pages, ["batch", "stretch"])
+    return hits.where("place >= page_id and place < end").select("needle", "path", "page_no").distinct()

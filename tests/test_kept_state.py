@@ -47,6 +47,27 @@ def test_standing_search_equals_full_searches(spark, scratch_dir, monkeypatch):
         before = now
 
 
+def test_page_index_takes_few_bytes_and_keeps_pages_apart(spark, scratch_dir):
+    choose = random.Random(2)
+    words = ["".join(choose.choice("abcdefgh") for _ in range(7)) for _ in range(300)]
+    texts = ["".join(choose.choice(words) for _ in range(60)) for _ in range(1500)] + ["x" * 9000 + "endwxyz", "startxx", "endw", "xyz"]
+    pages = spark.createDataFrame([("d.pdf", i, text) for i, text in enumerate(texts)], "path string, page_no int, stext string")
+    page_index.add_to_index(pages.coalesce(1), scratch_dir, 0)
+    # A place within its block takes three bytes; most are kept as a distance of one or two.
+    stored = spark.read.parquet(f"{scratch_dir}/runs").selectExpr("sum(octet_length(places))").first()[0]
+    assert stored < 2 * sum(map(len, texts))
+    needles = ["endwxyz", "wstar", "zstartxx", "xxxx", words[0] + words[1][:2], "yz"]
+    found = page_index.find_in_index(spark.createDataFrame([(n,) for n in needles], "needle string"), scratch_dir, 0)
+    assert sorted(map(tuple, found.collect())) == sorted((n, "d.pdf", i) for n in needles for i, text in enumerate(texts) if n in text)
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [127, 128, 0, 16383, 16384, 1 << 40, 5]])
+def test_packed_numbers_come_back(numbers):
+    packed, sizes = page_index.pack(page_index.np.array(numbers, "int64"))
+    assert len(packed) == sizes.sum()
+    assert not numbers or page_index.unpack(packed.tobytes()).tolist() == numbers
+
+
 def test_digests_find_every_change(spark, scratch_dir):
     rows = {f"k{i:04d}": (str(i % 9), None if i % 5 else "x") for i in range(900)}
     later = {k: v for k, v in rows.items() if k[-1] != "7"} | {"k0500": ("x", "5"), "new": ("", ""), "k0001": ("1", ""), "": ("", "")}
