@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from folio.functions.text import filter_chars as reduce_chars
 from folio.functions.text import sanitize_name as safe_name
 from folio.operators import assemble as A
+from folio.operators import search as S
 from folio.operators.name_slices import score_slices
-from folio.operators.search import match_terms
 from folio.session import scratch_dir
 from folio.sinks.reports import write_run_reports
 from folio.sources.tables import read_table
@@ -164,7 +164,7 @@ def merged_document_term_index(spark: SparkSession, root: str) -> DataFrame:
     the new page numbers.
     """
     pages = read_table(spark, root, "doc_pages").select("path", "page_no", "text")
-    hits = match_terms(pages, require_terms(terms_from_lines(read_table(spark, root, "search_terms"))))
+    hits = S.match_terms(pages, require_terms(terms_from_lines(read_table(spark, root, "search_terms"))))
     placed = hits.join(A.merge_pages(pages.select("path", "page_no")), ["path", "page_no"])
     numbers = F.sort_array(F.collect_list("out_page_no"))
     found = placed.groupBy("out_path", "term").agg(F.count(F.lit(1)).alias("n_pages"), numbers.alias("pages"))
