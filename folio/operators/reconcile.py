@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import cell_text, key_text, normalize_key
 from folio.operators.numbering import number_rows
+from folio.session import shuffle_partitions
 from folio.sources.tables import require_columns
 
 KEY = "id_key"
@@ -79,18 +80,23 @@ def compared_columns(a: DataFrame, b: DataFrame, exclude: Sequence[str]) -> list
 
 
 def _presence(a_keys: DataFrame, b_keys: DataFrame) -> DataFrame:
-    """``(id_key, side_mask)``: 1 for A only, 2 for B only, 3 for both."""
+    """``(id_key, side_mask)``: 1 for A only, 2 for B only, 3 for both.
+
+    Keys are dealt to a fixed number of tasks. Millions of short keys take so few bytes that adaptive
+    execution would otherwise give them all to one task, whose memory grows with the sheets.
+    """
     tagged = a_keys.select(KEY, F.lit(1).alias("m")).unionByName(b_keys.select(KEY, F.lit(2).alias("m")))
-    return tagged.groupBy(KEY).agg(F.bit_or("m").alias("side_mask"))
+    return tagged.repartition(shuffle_partitions(a_keys.sparkSession), KEY).groupBy(KEY).agg(F.bit_or("m").alias("side_mask"))
 
 
 def keys_only_in(side: DataFrame, other: DataFrame, present_in: str, missing_from: str, ranked: bool = True) -> DataFrame:
     """Keys of ``side`` absent from ``other``, labelled, with ``rank`` 1..N in binary text order.
 
-    The rank is an exact global numbering (:func:`folio.operators.numbering.number_rows`), which
-    range-partitions the keys instead of sending them all to one task.
+    The rank is an exact global numbering
+    (:func:`folio.operators.numbering.number_rows`), which range-partitions the keys instead of
+    sending them all to one task.
     """
-    keys = side.select(KEY).distinct().join(other.select(KEY).distinct(), KEY, "left_anti")
+    keys = _presence(side, other).where("side_mask = 1")
     out = keys.select(
         F.col(KEY).alias("id_estab"), F.lit(present_in).alias("present_in"), F.lit(missing_from).alias("missing_from")
     )
@@ -108,12 +114,14 @@ def keys_in_both(a_keys: DataFrame, b_keys: DataFrame) -> DataFrame:
 
 @dataclass
 class Comparison:
-    """The two sides after key cleaning and first-row selection, joined on the key."""
+    """The two sides after key cleaning and first-row selection, joined on the key, and their keys with repeats."""
 
     columns: list[str]
     first_a: DataFrame
     first_b: DataFrame
     joined: DataFrame
+    keys_a: DataFrame
+    keys_b: DataFrame
 
 
 def compare(a: DataFrame, b: DataFrame, key_col: str = "id_estab", row_pos: str = ROW_POS) -> Comparison:
@@ -142,7 +150,8 @@ def compare(a: DataFrame, b: DataFrame, key_col: str = "id_estab", row_pos: str
     joined = first_a.withColumnRenamed("row_pos", "row_pos_a").join(
         first_b.withColumnRenamed("row_pos", "row_pos_b"), KEY, "inner"
     )
-    return Comparison(cols, first_a, first_b, joined)
+    keys_a, keys_b = (clean_keys(side, key_col, row_pos).select(KEY) for side in (a, b))
+    return Comparison(cols, first_a, first_b, joined, keys_a, keys_b)
 
 
 def diff_cells(cmp: Comparison) -> DataFrame:
@@ -195,7 +204,7 @@ def diff_counts_by_column(cmp: Comparison) -> DataFrame:
 
 def diff_summary(cmp: Comparison, diffs: DataFrame) -> DataFrame:
     """One row: keys only in A, only in B, in both, and differing cells; zeros shown."""
-    presence = _presence(cmp.first_a, cmp.first_b).select("side_mask", F.lit(0).alias("d"))
+    presence = _presence(cmp.keys_a, cmp.keys_b).select("side_mask", F.lit(0).alias("d"))
     tagged = presence.unionByName(diffs.select(F.lit(0).alias("side_mask"), F.lit(1).alias("d")))
     return tagged.agg(
         F.count_if(F.col("side_mask") == 1).alias("only_in_a"),

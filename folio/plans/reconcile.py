@@ -7,7 +7,7 @@ three CSV reports (keys only in A, keys only in B, cell differences) and returns
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +93,8 @@ def diff_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def diff_samples(spark: SparkSession, root: str) -> DataFrame:
     cmp = _comparison(spark, root)
-    only_a = R.keys_only_in(cmp.first_a, cmp.first_b, SIDE_A, SIDE_B, ranked=False)
-    only_b = R.keys_only_in(cmp.first_b, cmp.first_a, SIDE_B, SIDE_A, ranked=False)
+    only_a = R.keys_only_in(cmp.keys_a, cmp.keys_b, SIDE_A, SIDE_B, ranked=False)
+    only_b = R.keys_only_in(cmp.keys_b, cmp.keys_a, SIDE_B, SIDE_A, ranked=False)
     return R.diff_samples(only_a, only_b, R.diff_cells(cmp))
 
 
@@ -136,10 +136,10 @@ def run_reconciliation(
     # report, the summary and the returned differences; they are computed once and checkpointed
     # to the shared folder rather than recomputed from both sheets for each of them.
     checkpoint_dir(a.sparkSession)
-    cmp = R.Comparison(cmp.columns, cmp.first_a, cmp.first_b, cmp.joined.checkpoint(eager=True))
+    cmp = replace(cmp, joined=cmp.joined.checkpoint(eager=True))
     la, lb = labels
-    only_a = R.keys_only_in(cmp.first_a, cmp.first_b, la, lb, ranked=False)
-    only_b = R.keys_only_in(cmp.first_b, cmp.first_a, lb, la, ranked=False)
+    only_a = R.keys_only_in(cmp.keys_a, cmp.keys_b, la, lb, ranked=False)
+    only_b = R.keys_only_in(cmp.keys_b, cmp.keys_a, lb, la, ranked=False)
     diffs = R.diff_cells(cmp)
     reports = {
         "only_in_a": only_a.select(*REPORT_COLUMNS["only_in_a"]),

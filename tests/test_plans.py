@@ -107,3 +107,13 @@ def test_layout_writes_each_folder_from_one_task(spark, scratch_dir):
             folders[base] = len(data)
     assert len(folders) == paths.select("level1", "level2", "workbook").distinct().count()
     assert set(folders.values()) == {1}
+
+
+def test_presence_is_found_by_many_tasks(spark):
+    from folio.operators import reconcile as R
+
+    side = spark.range(50_000).selectExpr("concat('k', id) AS id_key")
+    only = R.keys_only_in(side, side.where("id_key <> 'k7'"), "a", "b", ranked=False)
+    shares = R._presence(side, side).withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [r.id_estab for r in only.collect()] == ["k7"]
