@@ -219,12 +219,16 @@ def keep_one_of_each_group(
     groups = connected_components(code_links(texts.select(F.col("code").alias("id"), "code"), distance))
     labelled = texts.join(groups, texts["code"] == groups["node"], "left").select("code", F.coalesce("component", "code").alias("component"))
     ids = docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    rows = codes.groupBy("row", "code").agg(F.count(F.lit(1)).alias("n")).join(labelled, "code").join(ids, "row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "n")).alias("first")
-    kept = stored(rows.groupBy("component").agg(first).select("first.row", "first.n"), "kept-rows")
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), row.alias("row")).join(kept, "row")
-    once = packed.where("n = 1").select("document.*")
-    if kept.where("n > 1").isEmpty():
+    rows = codes.distinct().join(labelled, "code").join(ids, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = stored(rows.groupBy("component").agg(first).select("first.row"), "kept-rows")
+    # Most rows stay and stand once, so the text is joined with the few others, which can be broadcast.
+    counts = codes.groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+    others = counts.join(kept.select("row", F.lit(True).alias("stays")), "row", "left").where("stays is null or n > 1")
+    others = stored(others, "other-rows")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), row.alias("row")).join(others, "row", "left")
+    once = packed.where("n is null").select("document.*")
+    if others.where("stays").isEmpty():
         return once
     # Only rows that repeat another one are shuffled to drop the copies.
-    return once.unionByName(packed.where("n > 1").dropDuplicates(["row"]).select("document.*"))
+    return once.unionByName(packed.where("stays").dropDuplicates(["row"]).select("document.*"))
