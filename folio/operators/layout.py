@@ -7,11 +7,22 @@ holds a path separator; one invalid row rejects its whole workbook before anythi
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable, Iterator
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import strip_ws
-from folio.session import shuffle_partitions
+from folio.session import shuffle_partitions, ship_package
+
+#: The columns whose values name the nested folders of a layout.
+FOLDER_COLUMNS = ("level1", "level2", "workbook")
+#: Characters that stand as ``%`` and their code in the name of a partition folder.
+_ESCAPED = str.maketrans({c: f"%{ord(c):02X}" for c in (*map(chr, range(1, 32)), *"\"#%'*/:=?\\{[]^\x7f")})
 
 
 def is_unusable(level: Column) -> Column:
@@ -87,22 +98,63 @@ def layout_summary(plan: DataFrame) -> DataFrame:
     )
 
 
+def _partition_folder(values: dict[str, str]) -> str:
+    """The nested folders ``column=value`` that Spark reads back as these values."""
+    return "/".join(f"{c}={v.translate(_ESCAPED) if v else '__HIVE_DEFAULT_PARTITION__'}" for c, v in values.items())
+
+
+def _is_laid_out(rows: pa.Table, folder: str) -> bool:
+    """Write ``rows`` to ``folder`` if it has no data yet; False if it holds other rows than these."""
+    os.makedirs(folder, exist_ok=True)
+    held = [name for name in os.listdir(folder) if name[0] not in "._"]
+    if held:
+        return len(held) == 1 and pq.ParquetFile(f"{folder}/{held[0]}").read().to_pylist() == rows.to_pylist()
+    # Readers pass over hidden files, so a task that is lost halfway leaves no broken table.
+    unfinished = f"{folder}/.{uuid4().hex}"
+    pq.write_table(rows, unfinished)
+    os.replace(unfinished, f"{folder}/part-0.parquet")
+    return True
+
+
+def _changed_folders(placed: DataFrame, root: str) -> DataFrame:
+    """Lay out the folders below ``root`` that are not there yet; the rows of those that hold something else."""
+    ship_package(placed.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folders = map(_partition_folder, batch.select(FOLDER_COLUMNS).to_pylist())
+            tables = (pa.Table.from_struct_array(rows.values) for rows in batch.column("rows"))
+            done = [_is_laid_out(rows, f"{root}/{folder}") for folder, rows in zip(folders, tables)]
+            yield batch.filter(pa.array([not x for x in done], pa.bool_()))
+
+    row = F.struct(*[F.col(f"`{c}`") for c in placed.columns if c not in FOLDER_COLUMNS])
+    folders = placed.select(*FOLDER_COLUMNS, row.alias("row")).groupBy(*FOLDER_COLUMNS).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    return folders.mapInArrow(run, folders.schema).select(*FOLDER_COLUMNS, F.inline("rows"))
+
+
 def write_layout(paths: DataFrame, out_dir: str) -> None:
     """Lay the paths out under ``out_dir`` partitioned by ``level1``, ``level2`` and ``workbook``.
 
-    Dynamic partition overwrite replaces only what is being written, so running the job again
-    changes nothing, and another workbook that shares a folder keeps its rows there.
+    Running the job again changes nothing, and another workbook that shares a folder keeps its
+    rows there.
 
     The cost of this write is one file per folder, whatever the rows weigh, so the folders are
     hashed over a fixed number of tasks (each folder in exactly one task, hence one file). A
     column-only ``repartition`` would let adaptive execution coalesce the few, narrow rows into
     a single task that then creates every folder in turn.
+
+    Dynamic partition overwrite replaces only what is being written, but the Spark driver moves
+    its folders into place one after another. Under a ``file:`` address the tasks therefore create
+    new folders themselves and leave only those whose rows have changed to be overwritten.
     """
-    n = shuffle_partitions(paths.sparkSession)
+    # A missing name and an empty one give the same folder.
+    named = paths.withColumns({c: F.coalesce(c, F.lit("")) for c in FOLDER_COLUMNS})
+    placed = named.repartition(shuffle_partitions(paths.sparkSession), *FOLDER_COLUMNS)
+    if out_dir.startswith("file:"):
+        placed = _changed_folders(placed, "/" + out_dir.removeprefix("file:").strip("/"))
     (
-        paths.repartition(n, "level1", "level2", "workbook")
-        .write.mode("overwrite")
+        placed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("level1", "level2", "workbook")
+        .partitionBy(*FOLDER_COLUMNS)
         .parquet(out_dir)
     )

@@ -434,6 +434,39 @@ def test_layout_rejects_whole_workbook(spark, scratch_dir):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
 
 
+def test_layout_creates_new_folders_in_its_tasks(spark, scratch_dir):
+    import os
+
+    # Made-up names with every ASCII character that a folder name may have, a missing and an empty workbook.
+    signs = "".join(chr(c) for c in range(1, 127) if chr(c) not in "/\\")
+    plan = [(f"N{signs}é", "01", "w1", "p", 2), ("N", "02", "w=1", "q", 1), ("N", "02", None, "r", 1), ("N", "02", "", "s", 3)]
+    paths = spark.createDataFrame(plan, "level1 string, level2 string, workbook string, path string, n_rows long")
+
+    def folders(root):
+        return {os.path.relpath(base, root): os.stat(f"{base}/{f}").st_mtime_ns for base, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
+
+    def stored(root):
+        return rows(spark.read.parquet(root), "level1", "level2", "workbook", "path", "n_rows")
+
+    moved, created = f"{scratch_dir}/moved", f"{scratch_dir}/created"
+    L.write_layout(paths, moved)
+    L.write_layout(paths, f"file:{created}")
+    before = folders(created)
+    assert before.keys() == folders(moved).keys() and len(before) == 3
+    assert stored(created) == stored(moved)
+    # Every folder was made by a task; none was left for Spark to move into place.
+    assert {f for _, _, files in os.walk(created) for f in files if f.endswith(".parquet")} == {"part-0.parquet"}
+    L.write_layout(paths, f"file://{created}")
+    assert folders(created) == before
+    # Only a folder whose rows differ is replaced, whoever wrote it.
+    changed = paths.where("path = 'q'").withColumn("n_rows", F.lit(7).cast("long"))
+    for root in (moved, created):
+        L.write_layout(changed, f"file:{root}")
+        assert [r[-1] for r in stored(root) if r[-2] == "q"] == [7]
+        assert len(stored(root)) == 4
+    assert len(set(folders(created).items()) - set(before.items())) == 1
+
+
 def test_decode_pages_statuses(spark):
     # Made-up file contents, including bytes that are not UTF-8.
     files = spark.createDataFrame(
