@@ -81,7 +81,7 @@ class ByteBpe:
 
 @lru_cache(maxsize=1)
 def _byte_bpe(model: bytes, pattern: str) -> ByteBpe:
-    """The codec of a worker process, which keeps what it remembers from task to task."""
+    """The codec of a worker process, which is built once for all its tasks."""
     return ByteBpe(model, pattern)
 
 
@@ -102,14 +102,20 @@ def decode_ids(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PA
 def _with_binary(docs: DataFrame, source: str, target: str, model: bytes, pattern: str, encoding: bool) -> DataFrame:
     ship_package(docs.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _byte_bpe(model, pattern)
+    def coded(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
             values = (v.as_py() or b"" for v in batch.column(batch.num_columns - 1))
             made = bpe.encode(values) if encoding else map(bpe.decode, values)
             arrays = [*batch.columns[:-1], pa.array(list(made), pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names[:-1], target])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _byte_bpe(model, pattern)
+        yield from coded(batches, bpe)
+        # The worker process lives on, and what it holds is missing to the steps that follow.
+        bpe.encode.forget()
+        pa.default_memory_pool().release_unused()
+
     rows = docs.drop(target).withColumn(f"{source} as bytes", F.col(source).cast("binary"))
     schema = docs.drop(target).schema.add(target, "binary")
     return rows.mapInArrow(run, schema)

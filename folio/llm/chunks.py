@@ -99,9 +99,13 @@ class ChunkEncoder:
             for a, b in zip(at[np.searchsorted(borders, starts)].tolist(), at[np.searchsorted(borders, ends)].tolist()):
                 yield bytes(packed[a:b])
 
+    def forget(self) -> None:
+        """Free the memory of all chunks remembered so far."""
+        self._known.clear()
+
     def _ids_of(self, chunks: list[bytes]) -> pa.Array:
         if len(self._known) > self._limit:
-            self._known.clear()
+            self.forget()
         new = [chunk for chunk in chunks if chunk not in self._known]
         self._known.update(zip(new, self._encode(new)))
         return pa.array([self._known[chunk] for chunk in chunks], pa.large_binary())
