@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.automata import Automaton
+from folio.llm.chunks import in_small_batches
 from folio.llm.tables import stored
 from folio.session import ship_package
 
@@ -113,7 +114,7 @@ def learn_formats(docs: DataFrame) -> Formats | None:
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             found = set()
             for text in _decoded(batch.column(1)):
                 credentials = {secret[3] for secret in known_secrets(text)}
@@ -145,7 +146,7 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
     formats = formats or learn_formats(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             spans = [secrets_in(text, formats) for text in _decoded(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS)], ["doc_id", "spans"])
 
@@ -177,7 +178,7 @@ def redact_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             texts = batch.column(place).to_pylist()
             clean = [None if text is None else redacted(text, secrets_in(text, formats)) for text in texts]
             column = pa.array(clean, batch.schema.field(place).type)
